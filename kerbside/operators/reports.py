@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from kerbside.functions import times
 
-MEAN_DELAY = F.avg("DelaySeconds").alias("AverageDelay")
+def _mean_delay():
+    return F.avg("DelaySeconds").alias("AverageDelay")
 
 
 def _reports():
@@ -60,7 +61,7 @@ def rank_lines(fact: DataFrame, limit: int | None = None) -> DataFrame:
     per_line = fact.groupBy("BusLineId").agg(
         F.min("BusLineName").alias("BusLineName"),
         F.min("BusLineDirection").alias("BusLineDirection"),
-        MEAN_DELAY,
+        _mean_delay(),
         _reports(),
     )
     order = [F.col("AverageDelay").desc_nulls_last(), F.col("BusLineId").asc()]
@@ -72,7 +73,7 @@ def rank_lines(fact: DataFrame, limit: int | None = None) -> DataFrame:
 
 def delay_by_weekday(fact: DataFrame) -> DataFrame:
     """Mean delay per month and weekday over all lines."""
-    out = fact.groupBy(_month_col(), "DayOfWeek").agg(MEAN_DELAY, _reports())
+    out = fact.groupBy(_month_col(), "DayOfWeek").agg(_mean_delay(), _reports())
     return out.select(
         "DateMonth", "DayOfWeek", times.weekday_name("DayOfWeek").alias("DayOfWeekName"),
         "AverageDelay", "Reports",
@@ -85,7 +86,7 @@ def delay_hotspots(fact: DataFrame, limit: int | None = None) -> DataFrame:
         F.min("BusStopName").alias("BusStopName"),
         F.min("BusLineId").alias("BusLineId"),
         F.min("BusStopLocation").alias("BusStopLocation"),
-        MEAN_DELAY,
+        _mean_delay(),
         _reports(),
     )
     if limit is not None:
@@ -95,13 +96,13 @@ def delay_hotspots(fact: DataFrame, limit: int | None = None) -> DataFrame:
 
 def delay_by_weather(fact: DataFrame) -> DataFrame:
     """Mean delay per month and weather description across all lines."""
-    return fact.groupBy(_month_col(), "Weather").agg(MEAN_DELAY, _reports())
+    return fact.groupBy(_month_col(), "Weather").agg(_mean_delay(), _reports())
 
 
 def delay_by_band(fact: DataFrame, column: str, width: float) -> DataFrame:
     """Mean delay per band ``floor(value / width) * width`` of a weather reading."""
     band = (F.floor(F.col(column) / width) * width).cast("double").alias("BandLow")
-    return fact.groupBy(band).agg(MEAN_DELAY, _reports())
+    return fact.groupBy(band).agg(_mean_delay(), _reports())
 
 
 def line_on_time_performance(delays: DataFrame, early: int = -60, late: int = 300) -> DataFrame:
@@ -129,7 +130,7 @@ def stop_delay_rank_within_line(delays: DataFrame, k: int = 5) -> DataFrame:
     The window partitions per line over one row per stop, so a window
     partition holds at most the line's stop count.
     """
-    per_stop = delays.groupBy("BusLineId", "BusStopId").agg(MEAN_DELAY, _reports())
+    per_stop = delays.groupBy("BusLineId", "BusStopId").agg(_mean_delay(), _reports())
     w = Window.partitionBy("BusLineId").orderBy(F.col("AverageDelay").desc_nulls_last(), "BusStopId")
     ranked = per_stop.withColumn("Rank", F.row_number().over(w).cast("bigint"))
     return ranked.where(F.col("Rank") <= k).select("BusLineId", "Rank", "BusStopId", "AverageDelay", "Reports")
@@ -138,12 +139,12 @@ def stop_delay_rank_within_line(delays: DataFrame, k: int = 5) -> DataFrame:
 def weekday_hour_heatmap(delays: DataFrame) -> DataFrame:
     """Mean delay per line, weekday and hour of day."""
     hour = F.hour("RecordDateTime").cast("bigint").alias("HourOfDay")
-    return delays.groupBy("BusLineId", "DayOfWeek", hour).agg(MEAN_DELAY, _reports())
+    return delays.groupBy("BusLineId", "DayOfWeek", hour).agg(_mean_delay(), _reports())
 
 
 def month_over_month_line_delay(delays: DataFrame) -> DataFrame:
     """Each line's monthly mean delay beside the previous calendar month's."""
-    monthly = delays.groupBy("BusLineId", _month_col()).agg(MEAN_DELAY)
+    monthly = delays.groupBy("BusLineId", _month_col()).agg(_mean_delay())
     prev = monthly.select(
         "BusLineId",
         F.add_months("DateMonth", 1).alias("DateMonth"),
