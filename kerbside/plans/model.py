@@ -202,31 +202,46 @@ def delay_model_build(spark: SparkSession, data_dir: str) -> DataFrame:
     earlier ones and a rerun overwrites every table with the same rows.
     """
     wh = Warehouse.for_session(spark)
-    return build_model(spark, wh, tables.bus_positions(spark, data_dir), weather_tables(spark, data_dir))
+    clean = cleaning.clean_bus_records(tables.bus_positions(spark, data_dir))
+    built = build_model(spark, wh, clean, weather_tables(spark, data_dir))
+    return built["bus_delays"]
 
 
 def build_model(
-    spark: SparkSession, wh: Warehouse, reports_df: DataFrame, wide_weather: dict[str, DataFrame],
+    spark: SparkSession, wh: Warehouse, clean_reports_df: DataFrame, wide_weather: dict[str, DataFrame],
     city: str = DEFAULT_CITY,
-) -> DataFrame:
-    """Build every model layer from raw report rows and wide weather tables."""
-    stg = staging.stg_bus_records(cleaning.clean_bus_records(reports_df))
+) -> dict[str, DataFrame]:
+    """Build every model layer from cleaned report rows and wide weather tables.
+
+    ``clean_reports_df`` holds reports as the ingest cleaning leaves them
+    (the ``bus_records`` table). Returns the written tables by name, each
+    read back from storage.
+    """
+    stg = staging.stg_bus_records(clean_reports_df)
     stg.createOrReplaceTempView("stg_bus_records")
     for variable, wide in wide_weather.items():
         staging.stg_weather(wide, variable).createOrReplaceTempView(f"stg_{variable}")
 
-    delay_tbl = write_delays(wh, delays.int_bus_delays(stg)).drop("DateMonth")
-    stop_tbl = wh.write(stops.int_bus_stops(stg), "int_bus_stops")
-    weather_tbl = wh.write(
+    out = {}
+    out["int_bus_delays"] = write_delays(wh, delays.int_bus_delays(stg)).drop("DateMonth")
+    out["int_bus_stops"] = wh.write(stops.int_bus_stops(stg), "int_bus_stops")
+    out["int_weather_city"] = wh.write(
         weather.int_weather_city(
             wide_weather["temperature"], wide_weather["humidity"], wide_weather["weather_description"], city
         ),
         "int_weather_city", partition_by="Day", partition_expr=day_of("RecordDateTime"),
     ).drop("Day")
-    fact_tbl = write_fact(wh, facts.bus_delays(delay_tbl, weather_tbl, stop_tbl)).drop("DateMonth")
-    write_mart(wh, marts.delay_per_line_stop_weekday(fact_tbl, stop_tbl), "delay_per_line_stop_weekday", DELAY_ORDER)
-    write_mart(wh, marts.delay_per_line_weather(fact_tbl), "delay_per_line_weather", ["BusLineId"])
-    return fact_tbl
+    fact = facts.bus_delays(out["int_bus_delays"], out["int_weather_city"], out["int_bus_stops"])
+    out["bus_delays"] = write_fact(wh, fact).drop("DateMonth")
+    stop_weekday = marts.delay_per_line_stop_weekday(out["bus_delays"], out["int_bus_stops"])
+    out["delay_per_line_stop_weekday"] = write_mart(
+        wh, stop_weekday, "delay_per_line_stop_weekday", DELAY_ORDER
+    ).select(*stop_weekday.columns)
+    line_weather = marts.delay_per_line_weather(out["bus_delays"])
+    out["delay_per_line_weather"] = write_mart(
+        wh, line_weather, "delay_per_line_weather", ["BusLineId"]
+    ).select(*line_weather.columns)
+    return out
 
 
 # ---------------------------------------------------------------- dashboard queries

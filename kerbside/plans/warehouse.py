@@ -21,6 +21,9 @@ log = logging.getLogger("kerbside")
 
 WAREHOUSE_CONF = "kerbside.warehouse.dir"
 
+# Partition folders listed on the driver when a table is read back.
+LOCAL_LISTING_MAX_PATHS = 4096
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
@@ -90,7 +93,18 @@ class Warehouse:
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.parquet(self.path(table))
+        # Listing a few hundred partition folders is faster on the driver
+        # than as a distributed job; the setting is restored afterwards.
+        key = "spark.sql.sources.parallelPartitionDiscovery.threshold"
+        previous = self.spark.conf.get(key, None)
+        self.spark.conf.set(key, str(LOCAL_LISTING_MAX_PATHS))
+        try:
+            return reader.parquet(self.path(table))
+        finally:
+            if previous is None:
+                self.spark.conf.unset(key)
+            else:
+                self.spark.conf.set(key, previous)
 
     def write(
         self,
