@@ -67,20 +67,31 @@ def materialize(df: DataFrame) -> DataFrame:
 class Warehouse:
     """A folder of Parquet tables with partitioned, ordered writes."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, fresh: bool = False):
         self.spark = spark
+        self.fresh = fresh
         self.root = root.rstrip("/")
+        self._written: set[str] = set()
+        self.last_rows = 0
 
     @classmethod
     def for_session(cls, spark: SparkSession) -> "Warehouse":
-        """A fresh warehouse for one run, under the configured or shared folder."""
+        """A fresh warehouse for one run, under the configured or shared folder.
+
+        Tables are tracked as they are written, so existence checks in a
+        fresh warehouse never touch storage.
+        """
         base = spark.conf.get(WAREHOUSE_CONF, None) or f"{shared_dir(spark)}/kerbside-warehouse"
-        return cls(spark, f"{base.rstrip('/')}/run-{uuid.uuid4().hex}")
+        return cls(spark, f"{base.rstrip('/')}/run-{uuid.uuid4().hex}", fresh=True)
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
     def exists(self, table: str) -> bool:
+        if table in self._written:
+            return True
+        if self.fresh:
+            return False
         try:
             self.spark.read.parquet(self.path(table)).schema
             return True
@@ -143,6 +154,7 @@ class Warehouse:
         if dynamic:
             writer = writer.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path(table))
+        self._written.add(table)
         rows = obs.get.get("rows", 0)
         log.info("wrote %d rows to %s (%s)", rows, table, mode)
         self.last_rows = rows
