@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from kerbside.functions import geo
 from kerbside.operators.delays import AT_STOP, at_stop
+from kerbside.operators.joins import broadcast_if_small, join_null_safe
 
 STOP_KEY = ["BusStopId", "BusLineId", "BusStopName"]
 
@@ -33,8 +34,8 @@ def at_stop_points(stg: DataFrame, status: str = AT_STOP) -> DataFrame:
 
 
 def _with_stop_location(points: DataFrame, stops: DataFrame) -> DataFrame:
-    located = stops.where(F.col("BusStopLocation").isNotNull())
-    joined = points.join(located, STOP_KEY)
+    located = stops.where(F.col("BusStopLocation").isNotNull()).select(*STOP_KEY, "BusStopLocation")
+    joined = join_null_safe(points, broadcast_if_small(located), STOP_KEY)
     return joined.withColumn("DistanceM", geo.distance_m("VehicleLocation", "BusStopLocation"))
 
 
