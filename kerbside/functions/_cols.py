@@ -7,3 +7,16 @@ from pyspark.sql import functions as F
 def as_col(c) -> Column:
     """Accept a column name or a Column."""
     return F.col(c) if isinstance(c, str) else c
+
+
+def let(body, **values) -> Column:
+    """Evaluate each of ``values`` once and compute ``body`` from them.
+
+    ``body`` receives one struct column whose fields are the named values.
+    The optimizer copies a column's whole expression into every place that
+    uses it (including filters it pushes down), so an expression that uses
+    a costly input several times would evaluate it several times; binding
+    the input here keeps one copy.
+    """
+    bound = F.struct(*[as_col(v).alias(k) for k, v in values.items()])
+    return F.transform(F.array(bound), body)[0]

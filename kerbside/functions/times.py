@@ -26,11 +26,13 @@ WEEKDAY_NAMES = ["Sun", "Mon", "Tue", "Wed", "Thu", "Fri", "Sat"]
 
 
 def parse_report_time(c) -> Column:
-    """Read 'yyyy-MM-dd HH:mm:ss' (or with 'T') as a timestamp; anything else is NULL."""
-    c = as_col(c)
-    return F.when(
-        c.rlike(REPORT_TIME_PATTERN), F.translate(c, "T", " ").try_cast("timestamp_ntz")
-    )
+    """Read 'yyyy-MM-dd HH:mm:ss' (or with 'T') as a timestamp; anything else is NULL.
+
+    A text that does not match extracts as '' and casts to NULL, so the
+    input is used once and no conditional is needed.
+    """
+    matched = F.regexp_extract(as_col(c), REPORT_TIME_PATTERN, 0)
+    return F.translate(matched, "T", " ").try_cast("timestamp_ntz")
 
 
 def format_timestamp(c) -> Column:
@@ -41,14 +43,14 @@ def format_timestamp(c) -> Column:
 def clock_seconds(c) -> Column:
     """Seconds after midnight of an 'H:MM:SS' clock; hours may exceed 23.
 
-    Unreadable text (``--:--:--``, minutes or seconds above 59) gives NULL.
+    Unreadable text (``--:--:--``, minutes or seconds above 59) gives NULL:
+    it extracts as '' and every part casts to NULL.
     """
-    c = as_col(c)
-    ok = c.rlike(CLOCK_PATTERN)
-    h = F.regexp_extract(c, CLOCK_PATTERN, 1).try_cast("bigint")
-    m = F.regexp_extract(c, CLOCK_PATTERN, 2).cast("bigint")
-    s = F.regexp_extract(c, CLOCK_PATTERN, 3).cast("bigint")
-    return F.when(ok, h * 3600 + m * 60 + s)
+    parts = F.split(F.regexp_extract(as_col(c), CLOCK_PATTERN, 0), ":")
+    h = F.try_element_at(parts, F.lit(1)).try_cast("bigint")
+    m = F.try_element_at(parts, F.lit(2)).try_cast("bigint")
+    s = F.try_element_at(parts, F.lit(3)).try_cast("bigint")
+    return h * 3600 + m * 60 + s
 
 
 def seconds_of_day(ts) -> Column:
@@ -71,11 +73,10 @@ def schedule_shift_days(recorded_ts, clock_secs, tolerance: float = 12.0) -> Col
     shift is made. NULL when either input is NULL.
     """
     delta_hours = (seconds_of_day(recorded_ts) - as_col(clock_secs)) / F.lit(3600.0)
-    return (
-        F.when(delta_hours > F.lit(float(tolerance)), F.lit(1))
-        .when(delta_hours < F.lit(-float(tolerance)), F.lit(-1))
-        .when(delta_hours.isNotNull(), F.lit(0))
-    )
+    # (delta > tol) - (delta < -tol): +1, -1 or 0, and NULL when delta is NULL.
+    forward = (delta_hours > F.lit(float(tolerance))).cast("int")
+    back = (delta_hours < F.lit(-float(tolerance))).cast("int")
+    return forward - back
 
 
 def repaired_schedule(recorded_ts, clock_secs, shift_days) -> Column:
@@ -142,11 +143,22 @@ def ntz_literal(value) -> Column:
 EPOCH = "1970-01-01 00:00:00"
 
 
+def seconds_since_epoch(ts) -> Column:
+    """Whole seconds from 1970-01-01 00:00 to a wall-clock time.
+
+    Built from the date and the time of day, so no time zone is involved
+    (``timestamp_diff`` would first convert to a zoned timestamp).
+    """
+    ts = as_col(ts)
+    days = F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("bigint")
+    return days * SECONDS_PER_DAY + seconds_of_day(ts)
+
+
 def hours_since_epoch(ts) -> Column:
     """Whole hours from 1970-01-01 00:00 to a wall-clock time, zone-free."""
-    return F.timestamp_diff("HOUR", F.lit(EPOCH).cast("timestamp_ntz"), as_col(ts))
+    return F.floor(seconds_since_epoch(ts) / 3600).cast("bigint")
 
 
-def seconds_since_epoch(ts) -> Column:
-    """Whole seconds from 1970-01-01 00:00 to a wall-clock time, zone-free."""
-    return F.timestamp_diff("SECOND", F.lit(EPOCH).cast("timestamp_ntz"), as_col(ts))
+def seconds_between(start, end) -> Column:
+    """``end`` minus ``start`` in whole seconds, wall clock, zone-free."""
+    return seconds_since_epoch(end) - seconds_since_epoch(start)

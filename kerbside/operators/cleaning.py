@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions import times
+from kerbside.functions._cols import let
 from kerbside.sources.feed_csv import feed_month_start
 
 RECORDED = "recorded_at_time"
@@ -17,11 +18,19 @@ SCHEDULED = "scheduled_arrival_time"
 
 
 def repair_schedule_columns(df: DataFrame, tolerance: float = 12.0) -> DataFrame:
-    """Add ``_recorded_ts``, ``_clock_s``, ``_shift`` and ``_fixed_ts`` helper columns."""
-    rec = times.parse_report_time(RECORDED)
-    df = df.withColumns({"_recorded_ts": rec, "_clock_s": times.clock_seconds(SCHEDULED)})
-    df = df.withColumn("_shift", times.schedule_shift_days("_recorded_ts", "_clock_s", tolerance))
-    return df.withColumn("_fixed_ts", times.repaired_schedule("_recorded_ts", "_clock_s", "_shift"))
+    """Add ``_recorded_ts``, ``_shift`` and ``_fixed_ts`` helper columns.
+
+    The parsed report time and clock are bound once (see
+    :func:`kerbside.functions._cols.let`), so the repaired time is a small
+    expression wherever the optimizer copies it.
+    """
+    def repair(v):
+        shift = times.schedule_shift_days(v["r"], v["c"], tolerance)
+        return F.struct(shift.alias("shift"), times.repaired_schedule(v["r"], v["c"], shift).alias("fixed"))
+
+    repaired = let(repair, r=times.parse_report_time(RECORDED), c=times.clock_seconds(SCHEDULED))
+    df = df.withColumns({"_recorded_ts": times.parse_report_time(RECORDED), "_repair": repaired})
+    return df.withColumns({"_shift": F.col("_repair.shift"), "_fixed_ts": F.col("_repair.fixed")}).drop("_repair")
 
 
 def drop_missing_times(df: DataFrame) -> DataFrame:
@@ -29,7 +38,12 @@ def drop_missing_times(df: DataFrame) -> DataFrame:
     return df.where(F.col(RECORDED).isNotNull() & F.col(SCHEDULED).isNotNull())
 
 
-def clean_bus_records(df: DataFrame, tolerance: float = 12.0) -> DataFrame:
+# Typed companions of the cleaned time texts, kept by ``keep_typed``.
+TYPED_RECORDED = "_recorded_ts"
+TYPED_SCHEDULED = "_fixed_ts"
+
+
+def clean_bus_records(df: DataFrame, tolerance: float = 12.0, keep_typed: bool = False) -> DataFrame:
     """Ingest cleaning: drop rows missing a time, date the timetable clock, normalise time text.
 
     The recorded time is read strictly ('yyyy-MM-dd HH:mm:ss', blank or 'T');
@@ -37,15 +51,20 @@ def clean_bus_records(df: DataFrame, tolerance: float = 12.0) -> DataFrame:
     recorded date and at most a one-day shift (see
     :func:`kerbside.functions.times.schedule_shift_days`). Both are written
     back as 'yyyy-MM-dd HH:mm:ss' text; every other column passes unchanged.
+
+    With ``keep_typed`` the two times are also kept as timestamps
+    (``_recorded_ts``, ``_fixed_ts``), so staging in the same plan uses them
+    instead of reading the texts back.
     """
     cols = df.columns
     fixed = repair_schedule_columns(drop_missing_times(df), tolerance)
-    return fixed.withColumns(
+    out = fixed.withColumns(
         {
-            RECORDED: times.format_timestamp("_recorded_ts"),
-            SCHEDULED: times.format_timestamp("_fixed_ts"),
+            RECORDED: times.format_timestamp(TYPED_RECORDED),
+            SCHEDULED: times.format_timestamp(TYPED_SCHEDULED),
         }
-    ).select(*cols)
+    )
+    return out.select(*cols, *([TYPED_RECORDED, TYPED_SCHEDULED] if keep_typed else []))
 
 
 SHIFT_NAMES = {1: "forward", -1: "back", 0: "none"}

@@ -58,7 +58,7 @@ def int_bus_delays(
         "BusLineOrigin",
         "BusLineDestination",
         "BusStopId",
-        F.timestamp_diff("SECOND", F.col("ScheduledArrivalDateTime"), start).alias("DelaySeconds"),
+        times.seconds_between("ScheduledArrivalDateTime", start).alias("DelaySeconds"),
         *(extra or []),
     )
 

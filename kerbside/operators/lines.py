@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kerbside.functions import times
 from kerbside.operators.sequences import with_previous
 
 TRIP_GAP_S = 1800
@@ -58,7 +59,7 @@ def delay_propagation(visit_rows: DataFrame, gap_s: int = TRIP_GAP_S) -> DataFra
     v = visit_rows.withColumn("_day", F.to_date("ArrivalDateTime"))
     carry = ["ArrivalDateTime", "BusLineId", "BusStopId", "DelaySeconds"]
     v = with_previous(v, ["vehicle_ref"], ["ArrivalDateTime", "BusStopId"], carry, "_day")
-    gap = F.timestamp_diff("SECOND", F.col("_prev_ArrivalDateTime"), F.col("ArrivalDateTime"))
+    gap = times.seconds_between("_prev_ArrivalDateTime", "ArrivalDateTime")
     pairs = v.where(
         F.col("_prev_ArrivalDateTime").isNotNull()
         & (F.col("_prev_BusLineId") == F.col("BusLineId"))

@@ -32,13 +32,22 @@ STG_BUS_COLUMNS = [
 ]
 
 
-def stg_bus_columns(extra: list[str] | None = None) -> list:
-    """The staged report columns, optionally followed by raw columns to carry along."""
+def stg_bus_columns(extra: list[str] | None = None, typed: bool = False) -> list:
+    """The staged report columns, optionally followed by raw columns to carry along.
+
+    ``typed``: the cleaned rows carry their times as timestamps too (see
+    ``clean_bus_records(keep_typed=True)``), which are used directly.
+    """
+    if typed:
+        recorded, scheduled = F.col("_recorded_ts"), F.col("_fixed_ts")
+    else:
+        recorded = times.parse_report_time("recorded_at_time")
+        scheduled = times.parse_report_time("scheduled_arrival_time")
     cols = [
         surrogate_key("recorded_at_time", *LINE_KEY_COLUMNS, "vehicle_ref").alias("RecordId"),
-        times.parse_report_time("recorded_at_time").alias("RecordDateTime"),
+        recorded.alias("RecordDateTime"),
         times.parse_report_time("expected_arrival_time").alias("ExpectedArrivalDateTime"),
-        times.parse_report_time("scheduled_arrival_time").alias("ScheduledArrivalDateTime"),
+        scheduled.alias("ScheduledArrivalDateTime"),
         surrogate_key(*LINE_KEY_COLUMNS).alias("BusLineId"),
         F.col("published_line_name").alias("BusLineName"),
         F.col("direction_ref").cast("bigint").alias("BusLineDirection"),
@@ -60,7 +69,8 @@ def stg_bus_records(clean: DataFrame, extra: list[str] | None = None) -> DataFra
     ``BusStopId`` (line columns and stop name). ``extra`` raw columns (for
     example ``vehicle_ref``) are kept after the staged ones.
     """
-    return clean.select(*stg_bus_columns(extra))
+    typed = "_recorded_ts" in clean.columns and "_fixed_ts" in clean.columns
+    return clean.select(*stg_bus_columns(extra, typed))
 
 
 def test_run(stg: DataFrame, n: int = 100) -> DataFrame:

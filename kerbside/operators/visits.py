@@ -19,7 +19,7 @@ TRIP_GAP_S = 1800
 
 
 def _gap_s(prev: str, cur: str):
-    return F.timestamp_diff("SECOND", F.col(prev), F.col(cur))
+    return times.seconds_between(prev, cur)
 
 
 def visit_reports(delays_with_vehicle: DataFrame, gap_s: int = VISIT_GAP_S) -> DataFrame:
@@ -57,7 +57,7 @@ def first_arrival_delays(delays_with_vehicle: DataFrame, gap_s: int = VISIT_GAP_
 def stop_dwell_times(delays_with_vehicle: DataFrame, gap_s: int = VISIT_GAP_S) -> DataFrame:
     """Per stop: visits, mean and maximum dwell (last minus first report of a visit)."""
     v = visits(delays_with_vehicle, gap_s).withColumn(
-        "_dwell", F.timestamp_diff("SECOND", F.col("ArrivalDateTime"), F.col("LastDateTime"))
+        "_dwell", times.seconds_between("ArrivalDateTime", "LastDateTime")
     )
     return v.groupBy("BusStopId").agg(
         F.min("BusLineId").alias("BusLineId"),

@@ -30,7 +30,8 @@ def clean_reports(spark: SparkSession, data_dir: str, tolerance: float = 12.0) -
 
 
 def staged_reports(spark: SparkSession, data_dir: str, extra: list[str] | None = None) -> DataFrame:
-    return staging.stg_bus_records(clean_reports(spark, data_dir), extra)
+    clean = cleaning.clean_bus_records(tables.bus_positions(spark, data_dir), keep_typed=True)
+    return staging.stg_bus_records(clean, extra)
 
 
 def delay_rows(spark: SparkSession, data_dir: str, basis: str = "expected") -> DataFrame:
@@ -202,7 +203,7 @@ def delay_model_build(spark: SparkSession, data_dir: str) -> DataFrame:
     earlier ones and a rerun overwrites every table with the same rows.
     """
     wh = Warehouse.for_session(spark)
-    clean = cleaning.clean_bus_records(tables.bus_positions(spark, data_dir))
+    clean = cleaning.clean_bus_records(tables.bus_positions(spark, data_dir), keep_typed=True)
     built = build_model(spark, wh, clean, weather_tables(spark, data_dir))
     return built["bus_delays"]
 

@@ -146,6 +146,10 @@ class Warehouse:
             keys = ([partition_by] if partition_by else []) + list(order_by)
             tie = ["RecordId"] if "RecordId" in out.columns and "RecordId" not in keys else []
             out = out.repartitionByRange(*keys, *tie).sortWithinPartitions(*keys, *tie)
+        elif partition_by and not dynamic:
+            # One task per partition value writes one file per value, instead
+            # of every task writing a file into every value's folder.
+            out = out.repartition(partition_by)
         obs = Observation(f"rows_{table}_{uuid.uuid4().hex[:8]}")
         out = out.observe(obs, F.count(F.lit(1)).alias("rows"))
         writer = out.write.mode(mode)

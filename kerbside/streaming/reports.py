@@ -61,7 +61,7 @@ def run_to_files(
 
 def delay_stream(reports: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """Delay facts of a report stream (stateless: cleaning, staging, filter)."""
-    stg = staging.stg_bus_records(cleaning.clean_bus_records(reports), extra)
+    stg = staging.stg_bus_records(cleaning.clean_bus_records(reports, keep_typed=True), extra)
     return delays.int_bus_delays(stg, extra=extra)
 
 
@@ -76,7 +76,7 @@ def record_stream_dedup(reports: DataFrame) -> DataFrame:
     (distributed by RecordId over the shuffle partitions), so a RecordId is
     never emitted twice, however late it repeats.
     """
-    stg = staging.stg_bus_records(cleaning.clean_bus_records(reports))
+    stg = staging.stg_bus_records(cleaning.clean_bus_records(reports, keep_typed=True))
     return stg.select("RecordId", "RecordDateTime", "BusLineId").dropDuplicates(["RecordId"])
 
 
@@ -215,8 +215,8 @@ def vehicle_state_stream(reports: DataFrame) -> DataFrame:
     late report never replaces a newer state. The per-vehicle state is one
     row, so it stays small however long a vehicle reports.
     """
-    clean = cleaning.clean_bus_records(reports)
-    ts = times.parse_report_time("recorded_at_time")
+    clean = cleaning.clean_bus_records(reports, keep_typed=True)
+    ts = F.col(cleaning.TYPED_RECORDED)
     rows = clean.where(F.col("vehicle_ref").isNotNull() & ts.isNotNull()).select(
         "vehicle_ref", times.seconds_since_epoch(ts).alias("seen_s"), *VEHICLE_COLUMNS
     )
