@@ -22,8 +22,8 @@ def stop_order_along_line(trip_rows: DataFrame, delays: DataFrame) -> DataFrame:
     (vehicle, trip), so no group spans more than one trip.
     """
     at_stop = trip_rows.where(F.col("BusStatus") == "at stop")
-    firsts = at_stop.groupBy("vehicle_ref", "_session", "BusLineId", "BusStopId").agg(
-        F.min("RecordDateTime").alias("_first"), F.min("BusStopName").alias("BusStopName")
+    firsts = at_stop.groupBy("vehicle_ref", "_session", "BusLineId", "BusStopId", "BusStopName").agg(
+        F.min("RecordDateTime").alias("_first")
     )
     w = Window.partitionBy("vehicle_ref", "_session").orderBy("_first", "BusStopId")
     ranked = firsts.withColumn("_rank", F.row_number().over(w)).withColumn(
@@ -32,8 +32,7 @@ def stop_order_along_line(trip_rows: DataFrame, delays: DataFrame) -> DataFrame:
     ranked = ranked.where(F.col("_n") > 1).withColumn(
         "_pos", (F.col("_rank") - 1) / (F.col("_n") - 1)
     )
-    per_stop = ranked.groupBy("BusLineId", "BusStopId").agg(
-        F.min("BusStopName").alias("BusStopName"),
+    per_stop = ranked.groupBy("BusLineId", "BusStopId", "BusStopName").agg(
         F.avg("_pos").alias("MeanPosition"),
         F.count(F.lit(1)).alias("Trips"),
     )

@@ -58,12 +58,10 @@ def slice_delays(
 
 def rank_lines(fact: DataFrame, limit: int | None = None) -> DataFrame:
     """Lines by mean delay, worst first (ties by BusLineId), with a 1-based Rank."""
-    per_line = fact.groupBy("BusLineId").agg(
-        F.min("BusLineName").alias("BusLineName"),
-        F.min("BusLineDirection").alias("BusLineDirection"),
-        _mean_delay(),
-        _reports(),
-    )
+    # Name and direction are part of the line's key, so grouping by them too
+    # keeps one group per line and lets Spark use hash aggregation (a string
+    # min would force a sort-based aggregate).
+    per_line = fact.groupBy("BusLineId", "BusLineName", "BusLineDirection").agg(_mean_delay(), _reports())
     order = [F.col("AverageDelay").desc_nulls_last(), F.col("BusLineId").asc()]
     if limit is not None:
         per_line = per_line.orderBy(*order).limit(int(limit))
@@ -82,13 +80,9 @@ def delay_by_weekday(fact: DataFrame) -> DataFrame:
 
 def delay_hotspots(fact: DataFrame, limit: int | None = None) -> DataFrame:
     """Mean delay per stop with its location; optionally only the ``limit`` worst stops."""
-    out = fact.groupBy("BusStopId").agg(
-        F.min("BusStopName").alias("BusStopName"),
-        F.min("BusLineId").alias("BusLineId"),
-        F.min("BusStopLocation").alias("BusStopLocation"),
-        _mean_delay(),
-        _reports(),
-    )
+    # Name, line and location are fixed by the stop's key: grouping by them
+    # keeps one group per stop with a hash aggregate.
+    out = fact.groupBy("BusStopId", "BusStopName", "BusLineId", "BusStopLocation").agg(_mean_delay(), _reports())
     if limit is not None:
         out = out.orderBy(F.col("AverageDelay").desc_nulls_last(), "BusStopId").limit(int(limit))
     return out.select("BusStopId", "BusStopName", "BusLineId", "BusStopLocation", "AverageDelay", "Reports")

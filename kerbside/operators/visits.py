@@ -38,8 +38,7 @@ def visits(delays_with_vehicle: DataFrame, gap_s: int = VISIT_GAP_S) -> DataFram
     """One row per visit: arrival (first report), its delay, last report time, report count."""
     rows = visit_reports(delays_with_vehicle, gap_s)
     first = F.struct(F.col("RecordDateTime"), F.col("DelaySeconds"))
-    return rows.groupBy("vehicle_ref", "BusStopId", "_session").agg(
-        F.min("BusLineId").alias("BusLineId"),
+    return rows.groupBy("vehicle_ref", "BusStopId", "BusLineId", "_session").agg(
         F.min("RecordDateTime").alias("ArrivalDateTime"),
         F.max("RecordDateTime").alias("LastDateTime"),
         F.min_by("DelaySeconds", first).alias("DelaySeconds"),
@@ -59,8 +58,7 @@ def stop_dwell_times(delays_with_vehicle: DataFrame, gap_s: int = VISIT_GAP_S) -
     v = visits(delays_with_vehicle, gap_s).withColumn(
         "_dwell", times.seconds_between("ArrivalDateTime", "LastDateTime")
     )
-    return v.groupBy("BusStopId").agg(
-        F.min("BusLineId").alias("BusLineId"),
+    return v.groupBy("BusStopId", "BusLineId").agg(
         F.count(F.lit(1)).alias("Visits"),
         F.avg("_dwell").alias("MeanDwellSeconds"),
         F.max("_dwell").cast("bigint").alias("MaxDwellSeconds"),
@@ -116,10 +114,10 @@ def trip_reports(stg_with_vehicle: DataFrame, gap_s: int = TRIP_GAP_S) -> DataFr
 def vehicle_trips(stg_with_vehicle: DataFrame, gap_s: int = TRIP_GAP_S) -> DataFrame:
     """One row per trip: first and last report time, line, reports and distinct stops."""
     rows = trip_reports(stg_with_vehicle, gap_s)
-    return rows.groupBy("vehicle_ref", "_session").agg(
+    # A trip never changes line, so the line is part of the trip's key.
+    return rows.groupBy("vehicle_ref", "_session", "BusLineId").agg(
         F.min("RecordDateTime").alias("TripStart"),
         F.max("RecordDateTime").alias("TripEnd"),
-        F.min("BusLineId").alias("BusLineId"),
         F.count(F.lit(1)).alias("Reports"),
         F.count_distinct("BusStopId").alias("Stops"),
-    ).drop("_session")
+    ).select("vehicle_ref", "TripStart", "TripEnd", "BusLineId", "Reports", "Stops")
