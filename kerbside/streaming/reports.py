@@ -166,46 +166,49 @@ VEHICLE_STATE = (
 )
 
 
-def _rank(seen_s, next_stop, proximity):
-    # NULL sorts below any text.
-    return (seen_s, next_stop is not None, next_stop or "", proximity is not None, proximity or "")
+_STATE_FIELDS = ["seen_s", *VEHICLE_COLUMNS]
 
 
-def _clean(v):
-    return None if v is None or (isinstance(v, float) and pd.isna(v)) else v
+def _best_row(pdf: pd.DataFrame) -> pd.DataFrame:
+    """The greatest row by (seen_s, stop name, status), NULLs smallest, vectorised."""
+    keyed = pdf.assign(
+        _stop_set=pdf["next_stop_point_name"].notna(),
+        _stop=pdf["next_stop_point_name"].fillna(""),
+        _prox_set=pdf["arrival_proximity_text"].notna(),
+        _prox=pdf["arrival_proximity_text"].fillna(""),
+    )
+    order = ["seen_s", "_stop_set", "_stop", "_prox_set", "_prox"]
+    return keyed.sort_values(order, kind="mergesort").tail(1)[_STATE_FIELDS]
 
 
 def _vehicle_update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    best = state.get if state.exists else None
-    changed = False
-    for pdf in batches:
-        for row in pdf.itertuples(index=False):
-            cand = (
-                int(row.seen_s), _clean(row.published_line_name),
-                None if _clean(row.direction_ref) is None else int(row.direction_ref),
-                _clean(row.vehicle_location_latitude), _clean(row.vehicle_location_longitude),
-                _clean(row.next_stop_point_name), _clean(row.arrival_proximity_text),
-            )
-            if best is None or _rank(cand[0], cand[5], cand[6]) > _rank(best[0], best[5], best[6]):
-                best = cand + ((best[7] if best is not None else 0),)
-                changed = True
-    if not changed:
+    candidates = [_best_row(pdf) for pdf in batches if len(pdf)]
+    version = 0
+    if state.exists:
+        old = state.get
+        version = old[-1]
+        candidates.append(pd.DataFrame([old[:-1]], columns=_STATE_FIELDS))
+    best = _best_row(pd.concat(candidates, ignore_index=True))
+    row = best.iloc[0]
+    if state.exists and tuple(_plain(v) for v in row) == tuple(_plain(v) for v in state.get[:-1]):
         return
-    best = best[:7] + (best[7] + 1,)
-    state.update(best)
-    yield pd.DataFrame(
-        {
-            "vehicle_ref": [key[0]],
-            "LastSeen": [pd.Timestamp(best[0], unit="s")],
-            "published_line_name": [best[1]],
-            "direction_ref": pd.array([best[2]], dtype="Int64"),
-            "vehicle_location_latitude": [best[3]],
-            "vehicle_location_longitude": [best[4]],
-            "next_stop_point_name": [best[5]],
-            "arrival_proximity_text": [best[6]],
-            "Version": [best[7]],
-        }
-    )
+    values = tuple(_plain(v) for v in row)
+    state.update(values + (version + 1,))
+    out = {c: [v] for c, v in zip(_STATE_FIELDS, values)}
+    out["LastSeen"] = [pd.Timestamp(values[0], unit="s")]
+    del out["seen_s"]
+    out["direction_ref"] = pd.array(out["direction_ref"], dtype="Int64")
+    out["Version"] = [version + 1]
+    yield pd.DataFrame({"vehicle_ref": [key[0]], **out})[
+        ["vehicle_ref", "LastSeen", *VEHICLE_COLUMNS, "Version"]
+    ]
+
+
+def _plain(v):
+    """A pandas scalar as a plain Python value, missing values as None."""
+    if v is None or (not isinstance(v, str) and pd.isna(v)):
+        return None
+    return v.item() if hasattr(v, "item") else v
 
 
 def vehicle_state_stream(reports: DataFrame) -> DataFrame:

@@ -56,3 +56,24 @@ def test_window_versions_reduce_to_batch_windows(spark, sf0001):
     key = lambda df: sorted((r["BusLineId"], r["WindowStart"], r["Reports"], round(r["AverageDelay"], 9))
                             for r in df.collect())
     assert key(got.drop("WindowEnd")) == key(expected)
+
+
+def test_vehicle_state_equals_latest_report(spark, sf0001):
+    from kerbside.streaming import jobs
+
+    got = {r["vehicle_ref"]: r for r in jobs.latest_vehicle_state(spark, sf0001).collect()}
+    clean = model.clean_reports(spark, sf0001).where(
+        F.col("vehicle_ref").isNotNull() & F.col("recorded_at_time").isNotNull()
+    ).toPandas()
+    expected = {}
+    for row in clean.itertuples(index=False):
+        rank = (row.recorded_at_time, row.next_stop_point_name is not None, row.next_stop_point_name or "",
+                row.arrival_proximity_text is not None, row.arrival_proximity_text or "")
+        if row.vehicle_ref not in expected or rank > expected[row.vehicle_ref][0]:
+            expected[row.vehicle_ref] = (rank, row)
+    assert got.keys() == expected.keys()
+    for vehicle, (_, row) in expected.items():
+        g = got[vehicle]
+        assert str(g["LastSeen"]) == row.recorded_at_time
+        assert g["next_stop_point_name"] == row.next_stop_point_name
+        assert g["arrival_proximity_text"] == row.arrival_proximity_text
