@@ -58,18 +58,20 @@ def weather_regression(fact: DataFrame, reference: str = REFERENCE_WEATHER) -> t
 
 # ---------------------------------------------------------------- prediction
 
-CATEGORICAL = ["BusLineId", "BusStopId", "Weather", "_dow", "_hour", "_line_hour"]
-NUMERIC = ["_temp", "_hum"]
+CATEGORICAL = ["Weather", "_dow", "_hour"]
+NUMERIC = ["_line_rate", "_stop_rate", "_line_hour_rate"]
+
+# Weight (in reports) of the line rate when a stop's own rate is smoothed toward it.
+SMOOTHING = 20.0
 
 
 def model_features(fact: DataFrame, temp_fill: float = 0.0, hum_fill: float = 0.0) -> DataFrame:
-    """Columns the models read: line, stop, weather, weekday, hour, readings."""
+    """Columns the models read: weekday, hour, weather and readings."""
     hour = F.hour("RecordDateTime")
     return fact.withColumns(
         {
             "_dow": F.coalesce(F.col("DayOfWeek"), F.lit(0)).cast("string"),
             "_hour": F.coalesce(hour, F.lit(-1)).cast("string"),
-            "_line_hour": F.concat_ws("|", F.col("BusLineId"), F.coalesce(hour, F.lit(-1)).cast("string")),
             "Weather": F.coalesce(F.col("Weather"), F.lit("(none)")),
             "_temp": F.coalesce(F.col("Temperature"), F.lit(temp_fill)),
             "_hum": F.coalesce(F.col("Humidity").cast("double"), F.lit(hum_fill)),
@@ -77,6 +79,47 @@ def model_features(fact: DataFrame, temp_fill: float = 0.0, hum_fill: float = 0.
     )
 
 
+def target_rates(train: DataFrame, target) -> dict[str, DataFrame]:
+    """Training means of ``target`` per line, per line and hour, and per stop.
+
+    The stop and line-hour means are smoothed toward their line's mean
+    with :data:`SMOOTHING` reports of weight, so a rarely seen stop gets
+    its line's rate. All are aggregates of the training rows.
+    """
+    rows = train.withColumn("_y", target.cast("double")).withColumn("_h", F.hour("RecordDateTime"))
+    line = rows.groupBy("BusLineId").agg(F.avg("_y").alias("_line_rate"))
+
+    def smoothed(keys, name):
+        per = rows.groupBy("BusLineId", *keys).agg(F.sum("_y").alias("_s"), F.count(F.lit(1)).alias("_n"))
+        per = per.join(line, "BusLineId")
+        rate = (F.col("_s") + SMOOTHING * F.col("_line_rate")) / (F.col("_n") + SMOOTHING)
+        return per.select("BusLineId", *keys, rate.alias(name))
+
+    return {
+        "line": line,
+        "stop": smoothed(["BusStopId"], "_stop_rate"),
+        "line_hour": smoothed(["_h"], "_line_hour_rate"),
+        "overall": rows.agg(F.avg("_y").alias("_overall")),
+    }
+
+
+def with_rates(df: DataFrame, rates: dict[str, DataFrame]) -> DataFrame:
+    """Attach the training rates; unseen lines, stops or hours fall back to the line or overall rate."""
+    overall = rates["overall"].first()[0] or 0.0
+    out = df.withColumn("_h", F.hour("RecordDateTime"))
+    out = out.join(F.broadcast(rates["line"]), "BusLineId", "left")
+    out = out.join(rates["stop"], ["BusLineId", "BusStopId"], "left")
+    out = out.join(rates["line_hour"], ["BusLineId", "_h"], "left")
+    line_rate = F.coalesce(F.col("_line_rate"), F.lit(overall))
+    return out.withColumns(
+        {
+            "_line_rate": line_rate,
+            "_stop_rate": F.coalesce(F.col("_stop_rate"), line_rate),
+            "_line_hour_rate": F.coalesce(F.col("_line_hour_rate"), line_rate),
+        }
+    )
+
+
 def _encoder_stages():
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in CATEGORICAL]
     encoder = OneHotEncoder(
@@ -87,7 +130,7 @@ def _encoder_stages():
 
 
 def fit_delay_model(train: DataFrame) -> PipelineModel:
-    """Robust (Huber) linear model of delay on one-hot line, stop, weekday, hour, weather and readings."""
+    """Robust (Huber) linear model of delay on rates, weekday, hour, weather and readings."""
     reg = LinearRegression(
         featuresCol="features", labelCol="_label", predictionCol="PredictedDelay",
         loss="huber", regParam=0.01, maxIter=100,
@@ -99,7 +142,7 @@ def fit_delay_model(train: DataFrame) -> PipelineModel:
 def fit_late_classifier(train: DataFrame, late_s: int = 300) -> PipelineModel:
     """Logistic model of P(delay > late_s) on the same features."""
     clf = LogisticRegression(
-        featuresCol="features", labelCol="_label", probabilityCol="_prob", regParam=0.001, maxIter=100
+        featuresCol="features", labelCol="_label", probabilityCol="_prob", regParam=0.1, maxIter=100
     )
     data = train.withColumn("_label", (F.col("DelaySeconds") > late_s).cast("double"))
     return Pipeline(stages=[*_encoder_stages(), clf]).fit(data)

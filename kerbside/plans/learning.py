@@ -27,30 +27,45 @@ def weather_impact_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(list(zip(names, coef)), "term string, coefficient double")
 
 
-def _prepared(spark, data_dir):
+def _prepared(spark, data_dir, target):
     fact = materialize(model.fact_rows(spark, data_dir))
     train, test = _split(fact)
     means = train.agg(F.avg("Temperature"), F.avg("Humidity")).first()
     fill = {"temp_fill": float(means[0] or 0.0), "hum_fill": float(means[1] or 0.0)}
-    return learning.model_features(train, **fill), learning.model_features(test, **fill)
+    rates = {k: materialize(v) for k, v in learning.target_rates(train, target).items()}
+    prepare = lambda df: learning.with_rates(learning.model_features(df, **fill), rates)
+    return prepare(train), prepare(test), rates
+
+
+def _save_rates(wh: Warehouse, name: str, rates: dict) -> None:
+    for part, df in rates.items():
+        wh.write(df, f"models/{name}_rates_{part}")
 
 
 def delay_prediction_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predicted delay of reports from May 2028 on, from a model fitted on earlier months."""
+    """Predicted delay of reports from May 2028 on, from a model fitted on earlier months.
+
+    Saved: the fitted pipeline and the training rates it reads.
+    """
     wh = Warehouse.for_session(spark)
-    train, test = _prepared(spark, data_dir)
+    train, test, rates = _prepared(spark, data_dir, F.col("DelaySeconds"))
     fitted = learning.fit_delay_model(train)
     fitted.write().overwrite().save(wh.path("models/delay_prediction"))
+    _save_rates(wh, "delay_prediction", rates)
     scored = fitted.transform(test)
     return scored.select("RecordId", "RecordDateTime", "BusLineId", "BusStopId", "DelaySeconds", "PredictedDelay")
 
 
 def late_arrival_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Chance that reports from May 2028 on arrive over five minutes late."""
+    """Chance that reports from May 2028 on arrive over five minutes late.
+
+    Saved: the fitted pipeline and the training rates it reads.
+    """
     wh = Warehouse.for_session(spark)
-    train, test = _prepared(spark, data_dir)
+    train, test, rates = _prepared(spark, data_dir, F.col("DelaySeconds") > 300)
     fitted = learning.fit_late_classifier(train)
     fitted.write().overwrite().save(wh.path("models/late_arrival"))
+    _save_rates(wh, "late_arrival", rates)
     scored = fitted.transform(test)
     return scored.select(
         "RecordId", "RecordDateTime", "BusLineId",

@@ -12,7 +12,7 @@ import logging
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.functions import times
@@ -150,8 +150,9 @@ class Warehouse:
             # One task per partition value writes one file per value, instead
             # of every task writing a file into every value's folder.
             out = out.repartition(partition_by)
-        obs = Observation(f"rows_{table}_{uuid.uuid4().hex[:8]}")
-        out = out.observe(obs, F.count(F.lit(1)).alias("rows"))
+        # Rows written are counted from the table's Parquet footers before and
+        # after the write (no extra pass over the data).
+        before = self.read(table).count() if mode == "append" and self.exists(table) else 0
         writer = out.write.mode(mode)
         if partition_by:
             writer = writer.partitionBy(partition_by)
@@ -159,10 +160,11 @@ class Warehouse:
             writer = writer.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path(table))
         self._written.add(table)
-        rows = obs.get.get("rows", 0)
+        written = self.read(table, out.schema)
+        rows = written.count() - before
         log.info("wrote %d rows to %s (%s)", rows, table, mode)
         self.last_rows = rows
-        return self.read(table, out.schema)
+        return written
 
 
 def month_of(column: str):
