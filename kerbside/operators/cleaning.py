@@ -67,9 +67,6 @@ def clean_bus_records(df: DataFrame, tolerance: float = 12.0, keep_typed: bool =
     return out.select(*cols, *([TYPED_RECORDED, TYPED_SCHEDULED] if keep_typed else []))
 
 
-SHIFT_NAMES = {1: "forward", -1: "back", 0: "none"}
-
-
 def repair_scheduled_time(df: DataFrame, tolerance: float = 12.0) -> DataFrame:
     """Each dated clock with the day shift it needed ('forward', 'back', 'none').
 

@@ -3,9 +3,10 @@
 Averages are always computed from fact rows; attributes (line names, stop
 locations) are joined after aggregating, when only one row per group is
 left. Both sides of those joins are aggregates, so no hint is given:
-adaptive execution sees their real sizes and broadcasts the smaller one. Each aggregation is partial map-side, so a hot line (one route
-holding a large share of all reports) is reduced inside every task before
-its rows meet in the shuffle.
+adaptive execution sees their real sizes and broadcasts the smaller one.
+Each aggregation is partial map-side, so a hot line (one route holding a
+large share of all reports) is reduced inside every task before its rows
+meet in the shuffle.
 """
 
 from __future__ import annotations
