@@ -83,3 +83,18 @@ def delay_propagation(visit_rows: DataFrame, gap_s: int = TRIP_GAP_S) -> DataFra
         "Correlation",
         "MeanDelayChange",
     )
+
+
+def stop_delay_profile(order: DataFrame, delays: DataFrame) -> DataFrame:
+    """Mean delay per month at each stop of a line, in the stop's order along the line.
+
+    ``order`` is the output of :func:`stop_order_along_line` (one row per
+    line and stop); the monthly per-stop aggregates are joined to it, both
+    sides being one row per stop (and month), so no report row is shuffled
+    more than once.
+    """
+    monthly = delays.groupBy(
+        "BusLineId", "BusStopId", F.trunc(F.to_date("RecordDateTime"), "month").alias("DateMonth")
+    ).agg(F.avg("DelaySeconds").alias("AverageDelay"), F.count(F.lit(1)).alias("Reports"))
+    out = monthly.join(order.select("BusLineId", "BusStopId", "StopOrder", "BusStopName"), ["BusLineId", "BusStopId"])
+    return out.select("BusLineId", "DateMonth", "StopOrder", "BusStopId", "BusStopName", "AverageDelay", "Reports")

@@ -52,3 +52,8 @@ def stop_order_along_line(spark: SparkSession, data_dir: str) -> DataFrame:
 def delay_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of a delay at one stop carries to the next stop of the trip, per line."""
     return lines.delay_propagation(visits.visits(delays_with_vehicle(spark, data_dir)))
+
+
+def stop_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly mean delay at each stop of a line, listed in stop order along the line."""
+    return lines.stop_delay_profile(stop_order_along_line(spark, data_dir), model.delay_rows(spark, data_dir))
