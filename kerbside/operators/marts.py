@@ -28,13 +28,26 @@ def _month(fact: DataFrame) -> DataFrame:
     return fact.withColumn("DateMonth", times.month_start("RecordDateTime"))
 
 
+def _fine_then_coarse(fact: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Mean delay per ``keys`` and the line catalogue, from one pass over the facts.
+
+    Facts are summed once per ``keys`` plus line name and direction; the
+    averages regroup those sums by ``keys``, and the distinct lines come
+    from the same small result, so the fact rows are read and shuffled once.
+    """
+    fine = _month(fact).groupBy(*keys, "BusLineName", "BusLineDirection").agg(
+        F.sum("DelaySeconds").alias("_s"), F.count("DelaySeconds").alias("_n")
+    )
+    agg = fine.groupBy(*keys).agg((F.sum("_s") / F.sum("_n")).alias("AverageDelay"))
+    lines = fine.select(*LINE_COLUMNS).distinct()
+    return agg, lines
+
+
 def delay_per_line_stop_weekday(fact: DataFrame, stops: DataFrame) -> DataFrame:
     """Mean delay per month, line, stop and weekday, with line attributes and stop location."""
-    agg = _month(fact).groupBy("DateMonth", "BusLineId", "BusStopId", "DayOfWeek").agg(
-        F.avg("DelaySeconds").alias("AverageDelay")
-    )
+    agg, lines = _fine_then_coarse(fact, ["DateMonth", "BusLineId", "BusStopId", "DayOfWeek"])
     stop_loc = stops.select("BusStopId", "BusStopLocation")
-    out = agg.join(stop_loc, "BusStopId").join(distinct_lines(fact), "BusLineId")
+    out = agg.join(stop_loc, "BusStopId").join(lines, "BusLineId")
     return out.select(
         "DateMonth",
         times.month_name("DateMonth").alias("MonthName"),
@@ -51,10 +64,8 @@ def delay_per_line_stop_weekday(fact: DataFrame, stops: DataFrame) -> DataFrame:
 
 def delay_per_line_weather(fact: DataFrame) -> DataFrame:
     """Mean delay per month, line and weather description (NULL weather is its own group)."""
-    agg = _month(fact).groupBy("DateMonth", "BusLineId", "Weather").agg(
-        F.avg("DelaySeconds").alias("AverageDelay")
-    )
-    out = agg.join(distinct_lines(fact), "BusLineId")
+    agg, lines = _fine_then_coarse(fact, ["DateMonth", "BusLineId", "Weather"])
+    out = agg.join(lines, "BusLineId")
     return out.select(
         "DateMonth",
         times.month_name("DateMonth").alias("MonthName"),
