@@ -138,7 +138,9 @@ def _outliers(members: DataFrame, labels: DataFrame, block_texts: int) -> DataFr
 def _compared(members: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """Links (a, b) found inside each (leader, block) of ``members``."""
     keys = ["leader", "block"]
-    rows = members.select("leader", "block", "id", "outlier").join(texts, "id").repartition(*keys).sortWithinPartitions(*keys)
+    # Members grow with the texts: merged at every size, so that no estimate broadcasts them.
+    rows = members.select("leader", "block", "id", "outlier").hint("merge").join(texts, "id")
+    rows = rows.repartition(*keys).sortWithinPartitions(*keys)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
