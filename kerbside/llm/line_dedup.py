@@ -34,7 +34,8 @@ def without_repeated_lines(docs: DataFrame, run_words: int = RUN_WORDS) -> DataF
     """
     runs = repeated_runs(docs)
     found = runs.select(F.col("key").alias("__key"), F.col("runs").alias("__runs"))
-    marked = docs.withColumn("__key", _document_key()).join(found, "__key", "left")
+    # Repeats grow with the documents: merged at every size, so that no estimate broadcasts them.
+    marked = docs.withColumn("__key", _document_key()).join(found.hint("merge"), "__key", "left")
     lines = F.split("text", LINE_END)
     long_runs = F.filter(
         "__runs",

@@ -67,7 +67,7 @@ def main_text(pages: DataFrame, template_articles: int = TEMPLATE_ARTICLES) -> D
     templates = elements.select("host", "element", "article").distinct().groupBy("host", "element").count()
     templates = templates.where(F.col("count") >= template_articles).select("host", "element")
     deleted = elements.join(templates, ["host", "element"]).groupBy("key").agg(F.collect_set("element").alias("deleted"))
-    rows = pages.select(key.alias("key"), "page_id", "url", "html").join(deleted, "key", "left")
+    rows = pages.select(key.alias("key"), "page_id", "url", "html").join(deleted.hint("merge"), "key", "left")
     return rows.select("page_id", "url", "html", "deleted").mapInArrow(
         _texts, f"page_id {pages.schema['page_id'].dataType.simpleString()}, url string, text string, n_chars long"
     )

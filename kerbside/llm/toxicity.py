@@ -70,7 +70,7 @@ def fit(docs: DataFrame, labels: DataFrame, most: int = FIT_DOCUMENTS) -> Model:
     """
     known = labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     some = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
-    rows = saved(docs.select("doc_id", "text").join(some, "doc_id").select("text", F.col("toxic").cast("int").alias("toxic")))
+    rows = saved(docs.select("doc_id", "text").join(F.broadcast(some), "doc_id").select("text", F.col("toxic").cast("int").alias("toxic")))
     total, toxic = rows.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     if not toxic or toxic == total:
         return Model({}, frozenset(), np.array([-10.0, 0, 0]))
