@@ -68,8 +68,8 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
         counts = in_blocks(state).mapInArrow(_histograms(keys, width), "query_id long, range int, n long")
         totals = counts.groupBy("query_id", "range").agg(F.sum("n").alias("n"))
         above = F.sum("n").over(Window.partitionBy("query_id").orderBy(F.desc("range")))
-        placed = totals.withColumn("above", above).join(state, "query_id")
-        # The range of the k-th best score, or the lowest one when there are fewer.
+        placed = state.join(totals.withColumn("above", above), "query_id", "left")
+        # The range of the k-th best score; a query with fewer candidates keeps its lowest bound.
         found = placed.groupBy("query_id", "low", "wanted").agg(
             F.max(F.when(F.col("above") >= F.col("wanted"), F.struct("range", "above", "n"))).alias("hit"),
         )
