@@ -45,11 +45,8 @@ def without_repeated_lines(docs: DataFrame, run_words: int = RUN_WORDS) -> DataF
     kept = F.filter(
         "__lines", lambda line, i: ~F.exists(F.col("__long"), lambda r: (i >= r["first"]) & (i <= r["last"]))
     )
-    cut = (
-        marked.where("__runs is not null")
-        .withColumn("__lines", lines).withColumn("__long", long_runs)
-        .withColumn("text", F.when(F.size("__long") > 0, F.array_join(kept, "")).otherwise(F.col("text")))
-    )
+    cut = _once(_once(marked.where("__runs is not null"), "__lines", lines), "__long", long_runs)
+    cut = cut.withColumn("text", F.when(F.size("__long") > 0, F.array_join(kept, "")).otherwise(F.col("text")))
     return marked.where("__runs is null").select(docs.columns).union(cut.select(docs.columns))
 
 
@@ -81,6 +78,15 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return without_repeated_lines(spark.read.parquet(f"{data_dir}/documents.parquet"))
 
 
+def _once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """``rows`` with a column that is computed once per row.
+
+    The one-row generator keeps the optimizer from copying ``value`` into
+    lambda functions, which would compute it again for every line.
+    """
+    return rows.select(*[c for c in rows.columns if c != name], F.explode(F.array(value)).alias(name))
+
+
 def _document_key() -> Column:
     return F.xxhash64("doc_id", "text")
 
@@ -88,9 +94,10 @@ def _document_key() -> Column:
 def _fingerprints(docs: DataFrame) -> DataFrame:
     """Selected line pairs: hash, place, and hashes of the two lines on either side."""
     lines = F.transform(F.split("text", LINE_END), lambda line: F.hash(F.trim(F.translate(line, "\r\n", ""))))
-    hashed = docs.where("text <> ''").select(F.col("doc_id").cast("long").alias("doc_id"), _document_key().alias("key"), lines.alias("lines"))
+    named = docs.where("text <> ''").select(F.col("doc_id").cast("long").alias("doc_id"), _document_key().alias("key"), "text")
+    hashed = _once(named, "lines", lines).select("doc_id", "key", "lines")
     pairs = F.transform("lines", lambda line, i: F.xxhash64(line, F.get("lines", i + 1)))
-    paired = hashed.where(F.size("lines") > 1).withColumn("pairs", F.slice(pairs, F.lit(1), F.size("lines") - 1))
+    paired = _once(hashed.where(F.size("lines") > 1), "pairs", F.slice(pairs, F.lit(1), F.size("lines") - 1))
 
     def smallest_of_three(mark: Column, i: Column) -> Column:
         near = {d: F.get("pairs", i + d) for d in (-2, -1, 1, 2)}

@@ -32,7 +32,9 @@ ship_by_value(__name__)
 # Labelled documents that the lexicon and the model are fitted on, at most.
 FIT_DOCUMENTS = 20_000
 LEXICON_ENTRIES = 5_000
-LEAST_DOCUMENTS = 4
+# An entry stands in at least so many toxic documents, and in this share of them:
+# a word of one copied text is no insult.
+LEAST_DOCUMENTS, LEAST_SHARE = 4, 0.02
 # Share of documents with an entry that must be toxic, smoothed toward the overall share.
 LEAST_PURITY = 0.8
 SHORTEST_BEGINNING, LONGEST_BEGINNING = 3, 10
@@ -78,7 +80,7 @@ def fit(docs: DataFrame, labels: DataFrame, most: int = FIT_DOCUMENTS) -> Model:
         rows.mapInArrow(_word_documents, "word string, toxic long, documents long").groupBy("word")
         .agg(F.sum("toxic").alias("toxic"), F.sum("documents").alias("documents"))
     )
-    entries = _lexicon(words, toxic / total)
+    entries = _lexicon(words, toxic / total, max(LEAST_DOCUMENTS, LEAST_SHARE * toxic))
     alike = words.where("documents > toxic").select("word").mapInArrow(_misspelled(entries), "word string")
     ordinary = frozenset(r.word for r in alike.collect())
     features = rows.mapInArrow(_featured(entries, ordinary), "toxic int, hits double, density double").toPandas()
@@ -134,7 +136,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", held_out().alias("held_out"), "score", "predicted", "hits")
 
 
-def _lexicon(words: DataFrame, share: float) -> dict[str, bool]:
+def _lexicon(words: DataFrame, share: float, least: float) -> dict[str, bool]:
     """Entries: words and beginnings with many toxic and hardly any clean documents."""
     sizes = F.sequence(F.lit(SHORTEST_BEGINNING), F.least(F.length("word"), F.lit(LONGEST_BEGINNING)))
     begun = words.where(F.length("word") >= SHORTEST_BEGINNING).select(
@@ -143,13 +145,16 @@ def _lexicon(words: DataFrame, share: float) -> dict[str, bool]:
     purity = (F.col("toxic") + 2 * share) / (F.col("documents") + 2)
     begun = begun.groupBy("entry").agg(
         F.sum("toxic").alias("toxic"), F.sum("documents").alias("documents"), F.max("toxic").alias("largest")
-    ).where((F.col("toxic") >= LEAST_DOCUMENTS) & (purity >= LEAST_PURITY)).select("entry", "toxic", (F.col("documents") - F.col("toxic")).alias("clean"), "largest")
-    whole = words.where((F.col("toxic") >= LEAST_DOCUMENTS) & (purity >= LEAST_PURITY)).select("word", "toxic")
+    ).where((F.col("toxic") >= least) & (purity >= LEAST_PURITY)).select("entry", "toxic", (F.col("documents") - F.col("toxic")).alias("clean"), "largest")
+    whole = words.where((F.col("toxic") >= least) & (purity >= LEAST_PURITY)).select("word", "toxic")
     pure = {r.entry: r for r in begun.orderBy(F.desc("toxic"), "entry").limit(LEXICON_ENTRIES).collect()}
     entries = {r.word: True for r in whole.orderBy(F.desc("toxic"), "word").limit(LEXICON_ENTRIES).collect()}
+    following: dict[str, list] = {}
+    for text, row in pure.items():
+        following.setdefault(text[:-1], []).append(row)
     for text, row in pure.items():
         # A longer beginning is better when it keeps the toxic documents and loses clean ones.
-        longer = [r for t, r in pure.items() if len(t) == len(text) + 1 and t.startswith(text)]
+        longer = following.get(text, [])
         cleaner = sum(r.toxic for r in longer) >= 0.9 * row.toxic and sum(r.clean for r in longer) < row.clean
         if row.largest < 0.9 * row.toxic and not cleaner:
             entries.setdefault(text, False)
