@@ -89,7 +89,7 @@ def shared_kerb_stops(stops: DataFrame, radius_m: float = 30.0) -> DataFrame:
     )
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, materialize, max_rounds: int = 1000) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame, materialize) -> DataFrame:
     """Label each node with the smallest node id of its connected component.
 
     ``nodes`` has ``id``; ``edges`` has ``src``, ``dst`` (either direction).
@@ -101,7 +101,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, materialize, max_ro
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = materialize(both.distinct())
     labels = materialize(nodes.select("id", F.col("id").alias("label")))
-    for _ in range(max_rounds):
+    while True:
         from_neighbours = both.join(labels.withColumnRenamed("id", "src"), "src").groupBy("dst").agg(
             F.min("label").alias("_nl")
         )
@@ -117,8 +117,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, materialize, max_ro
         ).limit(1).count()
         labels = jumped
         if not changed:
-            break
-    return labels
+            return labels
 
 
 def kerb_components(stops: DataFrame, materialize, radius_m: float = 25.0) -> DataFrame:
@@ -156,8 +155,8 @@ def _weiszfeld(vectors: np.ndarray, start: np.ndarray, tolerance_m: float, max_r
         moved = np.linalg.norm(nxt - est) * _EARTH_RADIUS_M
         est = nxt
         if moved < tolerance_m:
-            break
-    return est
+            return est
+    raise RuntimeError(f"a median still moves after {max_rounds} rounds")
 
 
 def _local_median_fn(keys: list[str], tolerance_m: float, max_rounds: int):
@@ -174,7 +173,7 @@ def _local_median_fn(keys: list[str], tolerance_m: float, max_rounds: int):
 
 def geometric_median_split(
     points: DataFrame, keys: list[str], start: DataFrame, materialize,
-    tolerance_m: float = 0.01, max_rounds: int = 500, local_max_points: int = LOCAL_MAX_POINTS,
+    tolerance_m: float = 0.01, max_rounds: int = 100_000, local_max_points: int = LOCAL_MAX_POINTS,
 ) -> DataFrame:
     """Geometric median per group, split by group size.
 
@@ -208,7 +207,7 @@ def geometric_median_split(
 
 def geometric_median(
     points: DataFrame, keys: list[str], start: DataFrame, materialize,
-    tolerance_m: float = 0.01, max_rounds: int = 500,
+    tolerance_m: float = 0.01, max_rounds: int = 100_000,
 ) -> DataFrame:
     """Per group, the point minimising the summed great-circle distance to its points.
 
@@ -248,5 +247,5 @@ def geometric_median(
         est = nxt
         if worst is None or worst < tolerance_m:
             log.info("geometric median converged after %d rounds", i + 1)
-            break
-    return est.select(*keys, geo.point_from_vector("ex", "ey", "ez").alias("Location"))
+            return est.select(*keys, geo.point_from_vector("ex", "ey", "ez").alias("Location"))
+    raise RuntimeError(f"a median still moves after {max_rounds} rounds")

@@ -1,9 +1,9 @@
 """Monthly marts and metrics over the production fact.
 
-Averages are always computed from fact rows; attributes (line names, stop
-locations) are joined after aggregating, when only one row per group is
-left. Both sides of those joins are aggregates, so no hint is given:
-adaptive execution sees their real sizes and broadcasts the smaller one.
+Averages are always computed from fact rows, in one pass; stop locations
+are joined after aggregating, when only one row per group is left. Both
+sides of that join are aggregates, so no hint is given: adaptive execution
+sees their real sizes and broadcasts the smaller one.
 Each aggregation is partial map-side, so a hot line (one route holding a
 large share of all reports) is reduced inside every task before its rows
 meet in the shuffle.
@@ -28,26 +28,12 @@ def _month(fact: DataFrame) -> DataFrame:
     return fact.withColumn("DateMonth", times.month_start("RecordDateTime"))
 
 
-def _fine_then_coarse(fact: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
-    """Mean delay per ``keys`` and the line catalogue, from one pass over the facts.
-
-    Facts are summed once per ``keys`` plus line name and direction; the
-    averages regroup those sums by ``keys``, and the distinct lines come
-    from the same small result, so the fact rows are read and shuffled once.
-    """
-    fine = _month(fact).groupBy(*keys, "BusLineName", "BusLineDirection").agg(
-        F.sum("DelaySeconds").alias("_s"), F.count("DelaySeconds").alias("_n")
-    )
-    agg = fine.groupBy(*keys).agg((F.sum("_s") / F.sum("_n")).alias("AverageDelay"))
-    lines = fine.select(*LINE_COLUMNS).distinct()
-    return agg, lines
-
-
 def delay_per_line_stop_weekday(fact: DataFrame, stops: DataFrame) -> DataFrame:
     """Mean delay per month, line, stop and weekday, with line attributes and stop location."""
-    agg, lines = _fine_then_coarse(fact, ["DateMonth", "BusLineId", "BusStopId", "DayOfWeek"])
-    stop_loc = stops.select("BusStopId", "BusStopLocation")
-    out = agg.join(stop_loc, "BusStopId").join(lines, "BusLineId")
+    # The line id is made from name and direction, so these do not split its groups.
+    keys = ["DateMonth", *LINE_COLUMNS, "BusStopId", "DayOfWeek"]
+    agg = _month(fact.where("BusLineId is not null")).groupBy(*keys).agg(F.avg("DelaySeconds").alias("AverageDelay"))
+    out = agg.join(stops.select("BusStopId", "BusStopLocation"), "BusStopId")
     return out.select(
         "DateMonth",
         times.month_name("DateMonth").alias("MonthName"),
@@ -64,8 +50,8 @@ def delay_per_line_stop_weekday(fact: DataFrame, stops: DataFrame) -> DataFrame:
 
 def delay_per_line_weather(fact: DataFrame) -> DataFrame:
     """Mean delay per month, line and weather description (NULL weather is its own group)."""
-    agg, lines = _fine_then_coarse(fact, ["DateMonth", "BusLineId", "Weather"])
-    out = agg.join(lines, "BusLineId")
+    keys = ["DateMonth", *LINE_COLUMNS, "Weather"]
+    out = _month(fact.where("BusLineId is not null")).groupBy(*keys).agg(F.avg("DelaySeconds").alias("AverageDelay"))
     return out.select(
         "DateMonth",
         times.month_name("DateMonth").alias("MonthName"),

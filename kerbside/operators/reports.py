@@ -211,8 +211,13 @@ def approx_distinct_vehicles(stg_with_vehicle: DataFrame, rsd: float = 0.01) ->
 
 
 def sampled_line_delay(delays: DataFrame, fraction: float = 0.01, seed: int = 7) -> DataFrame:
-    """Each line's mean delay estimated from a seeded Bernoulli sample of the facts."""
-    kept = delays.where(F.rand(seed) < fraction)
+    """Each line's mean delay estimated from a seeded sample of the facts.
+
+    A hash of the row decides, so the sample is the same however the table
+    is split; rows that are equal in every column are in or out together.
+    """
+    share = F.pmod(F.xxhash64(F.lit(seed), *delays.columns), F.lit(1_000_000)) / 1_000_000
+    kept = delays.where(share < fraction)
     return kept.groupBy("BusLineId").agg(
         F.count(F.lit(1)).alias("SampledRows"), F.avg("DelaySeconds").alias("EstimatedAverageDelay")
     )

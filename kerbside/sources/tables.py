@@ -73,20 +73,9 @@ def report_type(column: str) -> str:
     return "string"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
-    """Read a raw table; spread it over the cluster's cores when its scan has fewer splits.
-
-    A Parquet file splits only at row-group boundaries, so a small table
-    can arrive as one or two partitions and leave the per-row parsing on
-    one or two cores. Below the default parallelism the rows are
-    round-robin repartitioned; a large table already has more splits than
-    cores and is left as it is (no shuffle).
-    """
-    df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
-    if not spread:
-        return df
-    cores = spark.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a raw table. The session's split size decides how many tasks scan it."""
+    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
 def bus_positions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,13 @@ REPORT_GLOB = f"{BUS_POSITIONS}.parquet"
 
 
 def _stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rs.report_stream(spark, data_dir, REPORT_GLOB)
+    """The report table as a stream, whether it is one file or a folder of part files."""
+    table = f"{data_dir.rstrip('/')}/{REPORT_GLOB}"
+    reports = spark.read.parquet(table)
+    first = reports.select("_metadata.file_path").first()
+    if first is None or first[0].endswith(f"/{REPORT_GLOB}"):
+        return rs.report_stream(spark, data_dir, REPORT_GLOB, schema=reports.schema)
+    return rs.report_stream(spark, table, schema=reports.schema)
 
 
 def _run(wh: Warehouse, df: DataFrame, table: str, partition_by: str | None = None) -> DataFrame:

@@ -9,15 +9,14 @@ from kerbside.functions import geo, times
 from kerbside.functions.keys import surrogate_key
 from kerbside.operators import cleaning
 
+# Made-up recorded times, timetable clocks and the full times they stand for.
 REPAIR_CASES = [
-    ("2023-04-11 20:00:00", "18:00:00", "2023-04-11 18:00:00"),
-    ("2023-04-11 20:00:00", "22:00:00", "2023-04-11 22:00:00"),
-    ("2023-04-11 20:00:00", "03:00:00", "2023-04-12 03:00:00"),
-    ("2023-04-11 20:00:00", "27:00:00", "2023-04-12 03:00:00"),
-    ("2023-04-12 02:00:00", "23:00:00", "2023-04-11 23:00:00"),
-    ("2023-04-12 02:00:00", "01:00:00", "2023-04-12 01:00:00"),
-    ("2023-04-12 02:00:00", "04:00:00", "2023-04-12 04:00:00"),
-    ("2023-04-12 02:00:00", "28:00:00", "2023-04-12 04:00:00"),
+    ("2028-02-28 09:15:00", "09:12:30", "2028-02-28 09:12:30"),
+    ("2028-02-28 23:58:10", "00:04:00", "2028-02-29 00:04:00"),
+    ("2028-02-29 23:41:00", "24:10:00", "2028-03-01 00:10:00"),
+    ("2028-03-01 00:07:45", "23:55:00", "2028-02-29 23:55:00"),
+    ("2028-03-01 01:30:00", "25:20:00", "2028-03-01 01:20:00"),
+    ("2028-12-31 22:00:00", "26:45:00", "2029-01-01 02:45:00"),
 ]
 
 EXTRA_CASES_12 = [

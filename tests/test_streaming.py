@@ -77,3 +77,15 @@ def test_vehicle_state_equals_latest_report(spark, sf0001):
         assert str(g["LastSeen"]) == row.recorded_at_time
         assert g["next_stop_point_name"] == row.next_stop_point_name
         assert g["arrival_proximity_text"] == row.arrival_proximity_text
+
+
+def test_stream_reads_a_file_and_a_folder_alike(spark, sf0001):
+    from kerbside.streaming import jobs
+
+    raw = spark.read.parquet(os.path.join(sf0001, "bus_positions.parquet"))
+    folder = tempfile.mkdtemp(prefix="kerbside-parts-")
+    raw.repartition(3).write.parquet(os.path.join(folder, "bus_positions.parquet"))
+    one = jobs.streaming_report_dedup(spark, sf0001)
+    parts = jobs.streaming_report_dedup(spark, folder)
+    assert one.count() == parts.count() > 0
+    assert one.select("RecordId").exceptAll(parts.select("RecordId")).isEmpty()
