@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 
 from kerbside.llm.scratch import saved
 
+# A fingerprint with more than this part of all places is joined by broadcast: there are
+# at most so many of them, and no task gets all places of one.
+HOT_PART = 1000
 # Shorter repeated runs, such as a stock phrase or a licence line, stay.
 RUN_WORDS = 30
 # A line keeps its break or the space after its full stop, so lines put together are the text.
@@ -61,11 +64,14 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
     """(key, runs) of documents with repeats: runs of line numbers (first, last) seen earlier."""
     anchors = saved(_fingerprints(docs))
     place = F.struct("doc_id", "key", "line")
-    first = anchors.groupBy("mark").agg(
+    first = saved(anchors.groupBy("mark").agg(
         F.min(F.struct("doc_id", "key", "line", "before2", "before1", "after1", "after2")).alias("origin"),
         F.count("*").alias("n"),
-    ).where("n > 1").select("mark", "origin")
-    met = anchors.join(first, "mark").where(~place.eqNullSafe(F.struct("origin.doc_id", "origin.key", "origin.line")))
+    ).where("n > 1"))
+    hot = F.col("n") * HOT_PART > anchors.count()
+    often = F.broadcast(first.where(hot).select("mark", "origin"))
+    others = anchors.join(often, "mark", "left_anti").join(first.where(~hot).select("mark", "origin").hint("merge"), "mark")
+    met = anchors.join(often, "mark").unionByName(others).where(~place.eqNullSafe(F.struct("origin.doc_id", "origin.key", "origin.line")))
     same = {side: F.coalesce(F.col(side) == F.col(f"origin.{side}"), F.lit(False)) for side in ("before1", "before2", "after1", "after2")}
     back = F.when(same["before1"] & same["before2"], 2).when(same["before1"], 1).otherwise(0)
     ahead = F.when(same["after1"] & same["after2"], 2).when(same["after1"], 1).otherwise(0)
