@@ -70,7 +70,7 @@ def test_near_duplicate_rows_that_repeat_or_lack_an_id(spark):
     docs = docs.union(spark.createDataFrame([(None, "a b c d e f", None, None, None)], SCHEMA))
     kept = near_dedup.without_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert sorted(r.doc_id if r.doc_id is not None else -1 for r in kept.collect()) == [0, 5] or kept.count() == 3
+    assert sorted(r.doc_id if r.doc_id is not None else -1 for r in kept.collect()) == [-1, 0, 5]
     assert near_dedup.near_duplicates(table(spark, [])).count() == 0
 
 
