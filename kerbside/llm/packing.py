@@ -112,6 +112,12 @@ class WordIds:
 
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.known: dict[str, bytes] = {}
+        # A special token that is cut out of a text before anything else can stand between words.
+        self.divider = next((
+            (number, token.content) for number, token in self.tokenizer.get_added_tokens_decoder().items()
+            if not (token.normalized or token.lstrip or token.rstrip or token.single_word)
+            and token.content[0] not in token.content[1:]
+        ), None)
 
     def of_each(self, texts: pa.Array) -> Iterator[bytes]:
         """Ids of every text (null: none), a thousand texts at a time."""
@@ -121,10 +127,24 @@ class WordIds:
             if len(self.known) > REMEMBERED_WORDS:
                 self.known.clear()
             new = list(set().union(*filter(None, words)) - self.known.keys())
-            self.known.update(zip(new, self._encoded(new)))
+            for first in range(0, len(new), 1000):
+                some = new[first : first + 1000]
+                self.known.update(zip(some, self._encoded_words(some)))
             for text, own in zip(part, words):
                 yield self._encoded([text])[0] if own is None else b"".join(map(self.known.__getitem__, own))
 
+    def _encoded_words(self, words: list[str]) -> list[bytes]:
+        """Ids of each word, from one text with all of them: a call per word costs twice the time."""
+        if self.divider:
+            number, text = self.divider
+            ids = np.frombuffer(self._encoded([text.join(words)])[0], "<u4")
+            ends = np.flatnonzero(ids == number)
+            # Words that hold the divider themselves give more cuts; then each is encoded alone.
+            if len(ends) == len(words) - 1:
+                starts = np.r_[0, ends + 1].tolist()
+                return [ids[a:b].tobytes() for a, b in zip(starts, [*ends.tolist(), len(ids)])]
+        return self._encoded(words)
+
     def _encoded(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, "<u4").tobytes() for x in found]

@@ -114,6 +114,14 @@ def test_pieces_and_counts_equal_the_library(spark, sf0001):
     assert {r.doc_id: r.n_tokens for r in token_counts.token_counts(docs, path).collect()} == {i: len(x) for i, x in expected.items()}
 
 
+def test_words_encoded_together_have_the_ids_they_have_alone():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        words = packing.WordIds(file.read())
+    plain = ["don't", "\u0301e", "Ünïcode,", "42nd", "<|end", "oftext|>", "...", "\u200b"]
+    for some in (plain, [*plain, "a<|endoftext|>b"], ["one"]):
+        assert words._encoded_words(some) == words._encoded(some)
+
+
 def test_packing_keeps_every_token_and_limit(spark):
     path = os.path.join(VOCABULARY, "word_bpe_49k.json")
     texts = [None, "", "<|endoftext|> it's x\x1cy", *(" ".join(prose(i, 7 * i + 1)) for i in range(60)), " ".join(prose(99, 900))]
