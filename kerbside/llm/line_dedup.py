@@ -24,7 +24,8 @@ HOT_PART = 1000
 # Shorter repeated runs, such as a stock phrase or a licence line, stay.
 RUN_WORDS = 30
 # A line keeps its break or the space after its full stop, so lines put together are the text.
-LINE_END = r"(?<=\n)|(?<=[.!?] )"
+# The first part only spares the search a closer look at most places.
+LINE_END = r"(?<=[\n ])(?<=\n|[.!?] )"
 
 
 def without_repeated_lines(docs: DataFrame, run_words: int = RUN_WORDS) -> DataFrame:
@@ -99,7 +100,7 @@ def _document_key() -> Column:
 
 def _fingerprints(docs: DataFrame) -> DataFrame:
     """Selected line pairs: hash, place, and hashes of the two lines on either side."""
-    lines = F.transform(F.split("text", LINE_END), lambda line: F.hash(F.trim(F.translate(line, "\r\n", ""))))
+    lines = F.transform(F.split("text", LINE_END), lambda line: F.hash(F.trim(line, F.lit(" \r\n"))))
     named = docs.where("text <> ''").select(F.col("doc_id").cast("long").alias("doc_id"), _document_key().alias("key"), "text")
     hashed = _once(named, "lines", lines).select("doc_id", "key", "lines")
     pairs = F.transform("lines", lambda line, i: F.xxhash64(line, F.get("lines", i + 1)))
