@@ -75,12 +75,14 @@ class Warehouse:
         self.last_rows = 0
 
     @classmethod
-    def for_session(cls, spark: SparkSession) -> "Warehouse":
-        """A fresh warehouse for one run, under the configured or shared folder.
+    def for_session(cls, spark: SparkSession, folder: str | None = None) -> "Warehouse":
+        """The warehouse in ``folder``, whose tables are continued, or a fresh one for one run.
 
-        Tables are tracked as they are written, so existence checks in a
-        fresh warehouse never touch storage.
+        A fresh one lies under the configured or shared folder. Its tables
+        are tracked as they are written, so existence checks never touch storage.
         """
+        if folder is not None:
+            return cls(spark, folder)
         base = spark.conf.get(WAREHOUSE_CONF, None) or f"{shared_dir(spark)}/kerbside-warehouse"
         return cls(spark, f"{base.rstrip('/')}/run-{uuid.uuid4().hex}", fresh=True)
 

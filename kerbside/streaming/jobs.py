@@ -1,9 +1,9 @@
 """Streaming jobs over the report table, each callable as ``job(spark, data_dir)``.
 
 The report table is read as a stream one file per micro-batch, run to the
-end of the available input, and the written table is returned. Each job
-writes into a fresh folder of the warehouse, with its checkpoint beside
-it; running the query again over the same checkpoint adds nothing.
+end of the available input, and the written table is returned. Given the
+folder of an existing warehouse, a job resumes from its checkpoint there:
+only files that came in since are read. Without one it starts anew.
 """
 
 from __future__ import annotations
@@ -33,36 +33,36 @@ def _run(wh: Warehouse, df: DataFrame, table: str, partition_by: str | None = No
     return wh.spark.read.parquet(wh.path(table))
 
 
-def streaming_delay_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_delay_load(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Delay facts from the report stream, appended to a month-partitioned table."""
-    wh = Warehouse.for_session(spark)
+    wh = Warehouse.for_session(spark, warehouse)
     out = _run(wh, rs.with_month(rs.delay_stream(_stream(spark, data_dir))), "int_bus_delays", "DateMonth")
     return out.drop("DateMonth")
 
 
-def streaming_line_delay_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_line_delay_windows(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """15-minute tumbling windows of delay per line; late reports always count."""
-    wh = Warehouse.for_session(spark)
-    versions = _run(wh, rs.line_window_stream(rs.delay_stream(_stream(spark, data_dir))), "line_windows")
-    return rs.current_windows(versions)
+    wh = Warehouse.for_session(spark, warehouse)
+    rows = _run(wh, rs.line_window_rows(rs.delay_stream(_stream(spark, data_dir))), "line_window_rows")
+    return rs.line_windows(rows)
 
 
-def streaming_report_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_report_dedup(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Each RecordId once, from the report stream."""
-    wh = Warehouse.for_session(spark)
+    wh = Warehouse.for_session(spark, warehouse)
     return _run(wh, rs.record_stream_dedup(_stream(spark, data_dir)), "report_ids")
 
 
-def latest_vehicle_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_vehicle_state(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Each vehicle's most recent report, kept current from the report stream."""
-    wh = Warehouse.for_session(spark)
+    wh = Warehouse.for_session(spark, warehouse)
     versions = _run(wh, rs.vehicle_state_stream(_stream(spark, data_dir)), "vehicle_state")
     return rs.current_vehicle_state(versions)
 
 
-def streaming_delay_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_delay_enrichment(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Production fact from the report stream, weather and the stop table (static)."""
-    wh = Warehouse.for_session(spark)
+    wh = Warehouse.for_session(spark, warehouse)
     weather = materialize(model.city_weather_rows(spark, data_dir))
     stops = materialize(model.stop_rows(spark, data_dir))
     fact = rs.with_month(rs.enriched_stream(_stream(spark, data_dir), weather, stops))

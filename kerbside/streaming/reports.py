@@ -8,10 +8,11 @@ or repeating input. Jobs here use ``trigger(availableNow=True)``: process
 everything present, then stop; the same query runs continuously with a
 processing-time trigger.
 
-Results that are updated in place (window aggregates, a vehicle's latest
-state) are kept by ``applyInPandasWithState`` and emitted as versioned
-rows; a table's current content is the highest version per key. Sinks are
-append-only files, so no driver-side callback is involved.
+Sinks are append-only files, so no driver-side callback is involved. Window
+aggregates need no state: the stream appends slim delay rows, which are
+aggregated when the table is read. A vehicle's latest state is kept by
+``applyInPandasWithState`` and emitted as versioned rows; the table's current
+content is the highest version per vehicle.
 """
 
 from __future__ import annotations
@@ -85,67 +86,29 @@ def enriched_stream(reports: DataFrame, weather: DataFrame, stops: DataFrame) ->
     return facts.bus_delays(delay_stream(reports), weather, stops)
 
 
-# ---------------------------------------------------------------- stateful, versioned
-
-WINDOW_OUT = (
-    "BusLineId string, WindowStart timestamp_ntz, WindowEnd timestamp_ntz, "
-    "Reports bigint, SumDelay bigint, Version bigint"
-)
-WINDOW_STATE = "reports bigint, sum_delay bigint, version bigint"
-
-
-def _window_update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    reports, total, version = state.get if state.exists else (0, 0, 0)
-    for pdf in batches:
-        reports += len(pdf)
-        total += int(pdf["DelaySeconds"].sum())
-    version += 1
-    state.update((reports, total, version))
-    line, start, end = key
-    yield pd.DataFrame(
-        {
-            "BusLineId": [line],
-            "WindowStart": [start],
-            "WindowEnd": [end],
-            "Reports": [reports],
-            "SumDelay": [total],
-            "Version": [version],
-        }
-    )
-
+# ---------------------------------------------------------------- windows
 
-def line_window_stream(delay_rows: DataFrame, minutes: int = 15) -> DataFrame:
-    """Running per-line tumbling-window counts and delay sums, emitted as versions.
+def line_window_rows(delay_rows: DataFrame, minutes: int = 15) -> DataFrame:
+    """Each delay with the tumbling window it falls in.
 
-    No watermark: every report counts however late it arrives, and each
-    touched window emits its new totals with a higher version.
+    Without state, nothing has to be kept for reports that come in late:
+    they are appended like all others.
     """
     w = F.window("RecordDateTime", f"{minutes} minutes")
-    keyed = delay_rows.where(F.col("RecordDateTime").isNotNull()).select(
-        "BusLineId",
-        w.start.alias("WindowStart"),
-        w.end.alias("WindowEnd"),
-        "DelaySeconds",
-    )
-    return keyed.groupBy("BusLineId", "WindowStart", "WindowEnd").applyInPandasWithState(
-        _window_update, WINDOW_OUT, WINDOW_STATE, "append", GroupStateTimeout.NoTimeout
+    return delay_rows.where(F.col("RecordDateTime").isNotNull()).select(
+        "BusLineId", w.start.alias("WindowStart"), w.end.alias("WindowEnd"), "DelaySeconds"
     )
 
 
-def current_windows(versions: DataFrame) -> DataFrame:
-    """The latest version per window, as mean delay and report count."""
-    latest = versions.groupBy("BusLineId", "WindowStart").agg(
-        F.max_by(F.struct("WindowEnd", "Reports", "SumDelay"), F.col("Version")).alias("_v")
-    )
-    return latest.select(
-        "BusLineId",
-        "WindowStart",
-        F.col("_v.WindowEnd").alias("WindowEnd"),
-        F.col("_v.Reports").alias("Reports"),
-        (F.col("_v.SumDelay") / F.col("_v.Reports")).alias("AverageDelay"),
+def line_windows(rows: DataFrame) -> DataFrame:
+    """Reports and mean delay per line and window."""
+    return rows.groupBy("BusLineId", "WindowStart", "WindowEnd").agg(
+        F.count(F.lit(1)).alias("Reports"), F.avg("DelaySeconds").alias("AverageDelay")
     )
 
 
+# ---------------------------------------------------------------- stateful, versioned
+
 VEHICLE_COLUMNS = [
     "published_line_name",
     "direction_ref",

@@ -44,18 +44,19 @@ def test_stream_equals_batch_and_restart_adds_nothing(spark, sf0001):
     assert key(first) == key(batch) == key(again)
 
 
-def test_window_versions_reduce_to_batch_windows(spark, sf0001):
-    out, ckpt = tempfile.mkdtemp(prefix="kerbside-out-"), tempfile.mkdtemp(prefix="kerbside-ckpt-")
-    stream = rs.report_stream(spark, sf0001, "bus_positions.parquet")
-    rs.run_to_files(rs.line_window_stream(rs.delay_stream(stream)), out, ckpt)
-    got = rs.current_windows(spark.read.parquet(out))
+def test_line_windows_equal_batch_and_resume_without_counting_twice(spark, sf0001):
+    from kerbside.streaming import jobs
+
+    folder = tempfile.mkdtemp(prefix="kerbside-wh-")
+    got = jobs.streaming_line_delay_windows(spark, sf0001, folder)
     delays = model.delay_rows(spark, sf0001).where(F.col("RecordDateTime").isNotNull())
     w = F.window("RecordDateTime", "15 minutes")
     expected = delays.groupBy("BusLineId", w.start.alias("WindowStart")).agg(
         F.count(F.lit(1)).alias("Reports"), F.avg("DelaySeconds").alias("AverageDelay"))
     key = lambda df: sorted((r["BusLineId"], r["WindowStart"], r["Reports"], round(r["AverageDelay"], 9))
                             for r in df.collect())
-    assert key(got.drop("WindowEnd")) == key(expected)
+    assert key(got) == key(expected)
+    assert key(jobs.streaming_line_delay_windows(spark, sf0001, folder)) == key(expected)
 
 
 def test_vehicle_state_equals_latest_report(spark, sf0001):
