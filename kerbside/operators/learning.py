@@ -139,10 +139,19 @@ def fit_delay_model(train: DataFrame) -> PipelineModel:
     return Pipeline(stages=[*_encoder_stages(), reg]).fit(data)
 
 
+# Weight of the classifier's penalty in reports: it fades as more reports speak for the terms.
+PENALTY_REPORTS = 10_000
+
+
 def fit_late_classifier(train: DataFrame, late_s: int = 300) -> PipelineModel:
-    """Logistic model of P(delay > late_s) on the same features."""
+    """Logistic model of P(delay > late_s) on the same features.
+
+    With few reports, a stronger penalty keeps chance differences between
+    weekdays, hours and weather from outweighing the rates.
+    """
+    penalty = max(0.1, PENALTY_REPORTS / max(train.count(), 1))
     clf = LogisticRegression(
-        featuresCol="features", labelCol="_label", probabilityCol="_prob", regParam=0.1, maxIter=100
+        featuresCol="features", labelCol="_label", probabilityCol="_prob", regParam=penalty, maxIter=100
     )
     data = train.withColumn("_label", (F.col("DelaySeconds") > late_s).cast("double"))
     return Pipeline(stages=[*_encoder_stages(), clf]).fit(data)
