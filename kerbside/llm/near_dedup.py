@@ -77,18 +77,23 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, block_texts
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each class; rows without a doc_id stay.
+    """``docs`` with the document of the smallest doc_id of each class; rows without a doc_id stay.
 
-    Rows that repeat a doc_id are one document, of which one row stays.
+    A document is a doc_id with its text: sources may number their documents
+    separately, so different texts that share a doc_id are different
+    documents. Rows that repeat both are one document, of which one row stays.
     """
-    verdict = near_duplicates(docs)
-    again = docs.groupBy("doc_id").count().where("count > 1 and doc_id is not null").select("doc_id")
-    gone = verdict.where("not kept").select("doc_id")
-    stay = docs.join(gone, "doc_id", "left_anti")
+    keyed = docs.withColumn("__key", F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id", "text")))
+    classes = near_duplicates(keyed.select(F.col("__key").alias("doc_id"), "text")).select(F.col("doc_id").alias("__key"), "class_id")
+    named = saved(keyed.select("__key", "doc_id").join(classes.hint("merge"), "__key"))
+    first = named.groupBy("class_id").agg(F.min(F.struct("doc_id", "__key")).alias("first")).select("first.__key")
+    gone = saved(named.select("__key").join(first.hint("merge"), "__key", "left_anti"))
+    again = keyed.groupBy("__key").count().where("count > 1 and __key is not null").select("__key")
+    stay = keyed.join(gone, "__key", "left_anti")
     if again.isEmpty():
         return stay.select(docs.columns)
-    once = stay.join(again, "doc_id", "left_anti")
-    return once.unionByName(stay.join(again, "doc_id", "left_semi").dropDuplicates(["doc_id"])).select(docs.columns)
+    once = stay.join(again, "__key", "left_anti")
+    return once.unionByName(stay.join(again, "__key", "left_semi").dropDuplicates(["__key"])).select(docs.columns)
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -74,6 +74,13 @@ def test_near_duplicate_rows_that_repeat_or_lack_an_id(spark):
     assert near_dedup.near_duplicates(table(spark, [])).count() == 0
 
 
+def test_different_texts_that_share_an_id_are_kept(spark):
+    texts = [" ".join(prose(seed, 60)) for seed in range(4)]
+    rows = [(7, texts[0]), (7, texts[1]), (7, texts[1]), (8, texts[2]), (8, texts[0] + " end"), (9, texts[3]), (3, texts[3])]
+    kept = near_dedup.without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, kept.collect())) == sorted([(7, texts[0]), (7, texts[1]), (8, texts[2]), (3, texts[3])])
+
+
 def test_signature_agreement_estimates_weighted_similarity():
     rng = np.random.default_rng(7)
     keys = rng.integers(0, 2**63, 60).astype(np.uint64)
