@@ -27,6 +27,8 @@ ROUNDS = 8
 DIGITS, LOWER, UPPER, HEX = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789abcdef"
 FIRST_DAY, DAYS = dt.date(1900, 1, 1).toordinal(), 73_049  # 1900 to 2099
 
+PHONE = r"""(?<![\w.])(?P<phone>\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)[ .-]?)?[0-9]{2,4}(?:[ .-]?[0-9]{2,4}){1,4}
+        |\([0-9]{3}\)[ ]?[0-9]{3}-[0-9]{4}|[0-9]{3}[.-][0-9]{3}[.-][0-9]{4})(?![\w])"""
 PATTERN = re.compile(
     r"""
       (?P<email>[\w.+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)
@@ -37,11 +39,14 @@ PATTERN = re.compile(
     | (?<![\w.])(?P<ip>[0-9]{1,3}(?:\.[0-9]{1,3}){3})(?![\w]|\.[0-9])
     | (?<![\w.-])(?P<ssn>[0-9]{3}-[0-9]{2}-[0-9]{4})(?![\w-])
     | (?<![\w.])(?P<card>[0-9](?:[ -]?[0-9]){12,18})(?![\w])
-    | (?<![\w.])(?P<phone>\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)[ .-]?)?[0-9]{2,4}(?:[ .-]?[0-9]{2,4}){1,4}
-        |\([0-9]{3}\)[ ]?[0-9]{3}-[0-9]{4}|[0-9]{3}[.-][0-9]{3}[.-][0-9]{4})(?![\w])
-    """,
+    | """ + PHONE,
     re.VERBOSE,
 )
+PHONE_PATTERN = re.compile(PHONE, re.VERBOSE)
+# How card numbers are written. Among other numbers only these count, or every tenth part of a list of numbers would.
+CARD_LAYOUT = re.compile(
+    r"[0-9]{13,19}|(?=2[2-7]|[3-6]|81)[0-9]{4}([ -])(?:[0-9]{6}\1[0-9]{4,5}|[0-9]{4}\1[0-9]{4}(?:\1[0-9]{4})?(?:\1[0-9]{1,3})?)"
+)
 # Every pattern needs a digit, an @ sign or a named secret.
 CANDIDATE = re.compile(r"[0-9@]|(?:password|passwd|token|secret|key)[\"']?\s*[=:]")
 
@@ -97,15 +102,66 @@ class Pseudonyms:
         """The text with its personal data replaced, and how many values that were."""
         if not text or not CANDIDATE.search(text):
             return text, 0
-        count = 0
+        found, rejected = self._found(text)
+        if rejected:
+            self._keep_rejected(text, found, rejected)
+        out, done = [], 0
+        for start, end, _, value in found:
+            out += [text[done:start], value]
+            done = end
+        return "".join(out) + text[done:], len(found)
+
+    def _found(self, text: str) -> tuple[list[tuple[int, int, str, str]], list[tuple[int, int]]]:
+        """(start, end, kind, replacement) of all values, and the places of longer numbers that are no cards.
+
+        Where a match is no valid value, the search goes on at the next
+        space inside it, as the value may stand behind another number.
+        """
+        found, rejected = [], []
+        at = inside = 0
+        while match := PATTERN.search(text, at):
+            start, end, kind = match.start(), match.end(), match.lastgroup
+            if kind == "card":
+                kind, end = self._card_or_phone(text, start, end, start < inside, rejected)
+            value = getattr(self, kind)(text[start:end]) if kind else None
+            if value is None:
+                inside = max(inside, match.end())
+                at = text.find(" ", start, match.end()) + 1 or match.end()
+            else:
+                found.append((start, end, kind, value))
+                at = end
+        return found, rejected
+
+    @staticmethod
+    def _card_or_phone(text: str, start: int, end: int, inside: bool, rejected: list[tuple[int, int]]) -> tuple[str | None, int]:
+        """Kind and end of the value at ``start``: the longest valid card up to ``end``, or else a phone number."""
+        ends = [end] + [start + m.start() for m in re.finditer("[ -]", text[start:end])][::-1]
+        for stop in ends:
+            if (stop == end and not inside) or CARD_LAYOUT.fullmatch(text, start, stop):
+                if _is_card(text[start:stop]):
+                    return "card", stop
+                rejected.append((start, stop))
+        phone = PHONE_PATTERN.match(text, start)
+        return ("phone", phone.end()) if phone else (None, end)
+
+    def _keep_rejected(self, text: str, found: list[tuple[int, int, str, str]], rejected: list[tuple[int, int]]) -> None:
+        """Change replacements again while they turn a longer number into a valid card, so that they can be turned back."""
+        state = list(text)
+        for n in range(len(found)) if self.forward else reversed(range(len(found))):
+            start, end, kind, value = found[n]
+            near = [(a, b) for a, b in rejected if a < end and start < b]
+            if not near:
+                continue
 
-        def other(match: re.Match) -> str:
-            nonlocal count
-            value = getattr(self, match.lastgroup)(match[0])
-            count += value is not None
-            return match[0] if value is None else value
+            def fits(value: str) -> bool:
+                if len(value) != end - start:
+                    return False
+                state[start:end] = value
+                return not any(_is_card("".join(state[a:b])) for a, b in near)
 
-        return PATTERN.sub(other, text), count
+            while not fits(value):
+                value = getattr(self, kind)(value)
+            found[n] = (start, end, kind, value)
 
     def permuted(self, value: int, size: int, kind: str, valid: Callable[[int], bool] = lambda v: True) -> int:
         """Another valid number below ``size``: a balanced Feistel network, walked until it lands on one."""
@@ -201,7 +257,7 @@ class Pseudonyms:
     def card(self, text: str) -> str | None:
         """The issuer's first digits stay; the last digit is computed anew."""
         plain = re.sub(r"\D", "", text)
-        if _luhn(plain[:-1]) != int(plain[-1]) or len(set(plain)) == 1:
+        if not _is_card(plain):
             return None
         body = plain[:4] + self.characters(plain[4:-1], "card")
         return _laid_out(body + str(_luhn(body)), text)
@@ -228,6 +284,11 @@ def _luhn(digits: str) -> int:
     return -sum(d - 9 if d > 9 else d for d in doubled) % 10
 
 
+def _is_card(text: str) -> bool:
+    plain = re.sub(r"\D", "", text)
+    return _luhn(plain[:-1]) == int(plain[-1]) and len(set(plain)) > 1
+
+
 def _iban_remainder(plain: str) -> int:
     return int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97
 

@@ -165,6 +165,19 @@ def test_pseudonyms_keep_format_and_turn_back(spark):
     assert got == {0: there, 1: f"again {there}", 2: None, 3: "", 4: "clean 12 words"}
 
 
+@pytest.mark.parametrize("card", ["4111111111111111", "4111 1111 1111 1111", "5500-0000-0000-0004", "3782 822463 10005"])
+def test_card_numbers_beside_other_numbers(card):
+    # Made-up card numbers with security codes, expiry dates and numbers around them.
+    for around in ("{} 123", "{} 12/27", "{} 12/27 123", "123 {}", "no. 42 17 {} 99", "+1 {}", "{} 12/31/2027", "{} 415-555-2671", "415-555-2671 {}"):
+        for key in (b"a", b"b", b"c", b"d", b"e", b"f", b"g", b"h"):
+            text = around.format(card)
+            there, count = pseudonyms.Pseudonyms(key).replaced(text)
+            assert count >= 1 and card not in there and len(there) == len(text)
+            assert pseudonyms.Pseudonyms(key, forward=False).replaced(there) == (text, count)
+    listed = "years 1999 2000 2001 2002 2003 2004 2005 2006 2007 2008"
+    assert pseudonyms.Pseudonyms(b"k").replaced(listed) == (listed, 0)
+
+
 def test_toxicity_learns_misspellings_and_quotations(spark):
     # Made-up labels: texts with the insult "grobnik" are toxic.
     texts = [" ".join(prose(i, 40) + (["grobnik"] if i % 5 == 0 else []) + prose(i + 1000, 10)) for i in range(200)]
