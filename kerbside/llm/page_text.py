@@ -4,7 +4,8 @@ A page's elements are hashed with all they contain. Spark counts on how
 many different articles of a host each element stands; those on many are
 the site's template and are deleted, wherever the markup puts them.
 Elements that say what they are (menus, footers, forms, adverts, comments
-and so on, by tag, role or class) go too, on sites with few pages as well.
+and so on, by tag, role or class) go too, on sites with few pages as well;
+a name alone never removes what is or holds the page's article.
 The text is that of the page's articles, or of the whole body if it has
 none. Paragraphs inside an article are never taken for a template: the
 same passage may well stand in many articles.
@@ -50,6 +51,7 @@ BOILERPLATE = frozenset(
     " related recommended recommendations widget pagination pager search complementary contentinfo toolbar skip".split()
 )
 HEADER = frozenset("header masthead topbar banner".split())
+HAS_WORD, CALLED_SO = 1, 2
 PROSE = frozenset("p h1 h2 h3 h4 h5 h6 li blockquote pre figure figcaption table tr td th dl dt dd".split())
 # A start tag that ends an open element of its own kind (or, for blocks, an open paragraph).
 ENDS_ITSELF = frozenset("p li tr td th dt dd option".split())
@@ -112,12 +114,17 @@ def _signed(text: str) -> int:
 
 
 class Element:
-    __slots__ = ("tag", "start", "inner", "end", "parent", "unwanted", "in_article")
+    __slots__ = ("tag", "start", "inner", "end", "parent", "by_tag", "by_name", "unwanted", "in_article", "size", "titled")
 
-    def __init__(self, tag: str, start: int, inner: int, parent: Element | None, unwanted: bool):
+    def __init__(self, tag: str, start: int, inner: int, parent: Element | None, attributes: str):
         self.tag, self.start, self.inner, self.end, self.parent = tag, start, inner, -1, parent
         self.in_article = parent is not None and (parent.in_article or parent.tag in ("article", "main"))
-        self.unwanted = unwanted or (parent is not None and parent.unwanted)
+        # An article's own header is part of it.
+        self.by_tag = tag in NAMED_BOILERPLATE or (tag == "header" and not self.in_article) or (parent is not None and parent.by_tag)
+        self.by_name = 0 if self.by_tag else _named_boilerplate(tag, attributes, self.in_article)
+        self.unwanted = False
+        # Characters of text inside, and whether a main heading is among them.
+        self.size, self.titled = 0, tag == "h1"
 
 
 class Page:
@@ -146,13 +153,52 @@ class Page:
                 continue
             if name in ENDS_ITSELF and current is not None and current.tag == name:
                 current = self._closed(current, name, tag.start(), tag.start())
-            current = Element(name, tag.start(), tag.end(), current, _is_boilerplate(name, tag[3], current))
+            current = Element(name, tag.start(), tag.end(), current, tag[3])
             self.elements.append(current)
         if at < len(html):
             self.parts.append((html[at:].partition("<")[0] if re.match(r"[^<]*<[a-zA-Z/!]", html[at:]) else html[at:], current, breaks))
         while current is not None:
             current.end = len(html)
             current = current.parent
+        if any(e.by_name for e in self.elements):
+            self._keep_article()
+        for element in self.elements:
+            element.unwanted = element.by_tag or element.by_name > 0 or (element.parent is not None and element.parent.unwanted)
+
+    def _keep_article(self) -> None:
+        """Forget the names of elements that are or hold the page's article.
+
+        That is the article with the main heading, or else the longest, and
+        inside it every element with more than half of its text. Comments and
+        teasers may be articles too: one that is called just that, or lies in
+        such an element, is the page's only with a heading or most of the text.
+        """
+        for text, element, _ in self.parts:
+            if element is not None and not element.by_tag:
+                element.size += len(text.strip())
+        for element in reversed(self.elements):
+            if element.parent is not None and not element.by_tag:
+                element.parent.size += element.size
+                element.parent.titled |= element.titled
+        total = sum(e.size for e in self.elements if e.parent is None)
+        plain: dict[int, bool] = {}
+        for element in self.elements:
+            plain[id(element)] = element.by_name < CALLED_SO and (element.parent is None or plain[id(element.parent)])
+        articles = [
+            e for e in self.elements
+            if e.tag in ("article", "main") and not e.by_tag and (plain[id(e)] or e.titled or 2 * e.size > total)
+        ]
+        article = max(articles, key=lambda e: (e.titled, e.size), default=None)
+        above = article
+        while above is not None:
+            above.by_name = 0
+            above = above.parent
+        # Without an article, the page's text is that of its body.
+        least = (total if article is None else article.size) / 2
+        for element in self.elements:
+            inside = article is None or article.start <= element.start < article.end
+            if inside and element.size > least and (element.by_name < CALLED_SO or element.tag == "article"):
+                element.by_name = 0
 
     @staticmethod
     def _closed(current: Element | None, name: str, inner_end: int, end: int) -> Element | None:
@@ -206,15 +252,17 @@ class Page:
         return " ".join("".join(out).split())
 
 
-def _is_boilerplate(tag: str, attributes: str, parent: Element | None) -> bool:
-    """By its tag, or by a word of its class, id or role; an article's own header is part of it."""
-    in_article = parent is not None and (parent.in_article or parent.tag in ("article", "main"))
-    if tag in NAMED_BOILERPLATE or (tag == "header" and not in_article):
-        return True
+def _named_boilerplate(tag: str, attributes: str, in_article: bool) -> int:
+    """Whether a class, id or role is a word for boilerplate (CALLED_SO) or has one in it (HAS_WORD), or 0."""
     if tag in ("html", "body", "main") or not attributes or "=" not in attributes:
-        return False
+        return 0
+    found = 0
     for _, double, single, bare in ATTRIBUTE.findall(attributes):
-        words = NAME.findall((double or single or bare).lower())
+        value = (double or single or bare).lower()
+        words = NAME.findall(value)
         if not BOILERPLATE.isdisjoint(words) or (not in_article and not HEADER.isdisjoint(words)):
-            return True
-    return False
+            names = value.split()
+            if not BOILERPLATE.isdisjoint(names) or not HEADER.isdisjoint(names):
+                return CALLED_SO
+            found = HAS_WORD
+    return found

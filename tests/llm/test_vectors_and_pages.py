@@ -69,3 +69,22 @@ def test_page_text_leaves_templates_out(spark):
     assert [got[i].text for i in (20, 21, 22)] == ["", "", "No article <here> at all"]
     assert got[23].text.startswith("broken markup")
     assert all(r.n_chars == len(r.text) for r in rows)
+
+
+def test_names_alone_do_not_remove_the_article():
+    body = "<h1>Title</h1><p>The text of the page, longer than what is around it.</p>"
+    prose = "<p>The text of the page, longer than what is around it.</p>"
+    comments = "<div id=comments><article class=comment><p>first!</p></article></div>"
+    text = "The text of the page, longer than what is around it."
+    for page, wanted in [
+        (f'<article class="post has-sidebar">{body}</article>{comments}', f"Title {text}"),
+        (f'<article class="post has-sidebar">{prose}</article>{comments}', text),
+        (f'<div class="content no-comments"><article>{prose}<div class="ad">Buy</div></article></div>', text),
+        (f'<div class="widget"><article class="post">{prose}</article></div>{comments}', text),
+        (f'<main><div class="content no-comments">{prose}</div>{comments}</main>', text),
+        (f'<main><h1>Title</h1><article class="post with-comments">{prose}</article>{comments}</main>', f"Title {text}"),
+        (f'<body><div class="page has-sidebar">{prose}</div>{comments}</body>', text),
+        (f'<nav class="menu"><article>{prose}</article></nav><article role="complementary">{prose}</article>', text),
+        (f'<article>{prose}</article><article class="related-post"><p>Another</p></article>', text),
+    ]:
+        assert page_text.Page(page).text() == wanted, page
