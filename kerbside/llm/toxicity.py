@@ -159,9 +159,10 @@ def _lexicon(words: DataFrame, share: float, least: float) -> dict[str, bool]:
         if row.largest < 0.9 * row.toxic and not cleaner:
             entries.setdefault(text, False)
     beginnings = {t for t, word in entries.items() if not word}
+    # Whole words stay beside their beginning, which is only matched exactly: their misspellings count too.
     return {
         t: word for t, word in entries.items()
-        if not any(t[:n] in beginnings for n in range(SHORTEST_BEGINNING, len(t)))
+        if word or not any(t[:n] in beginnings for n in range(SHORTEST_BEGINNING, len(t)))
     }
 
 

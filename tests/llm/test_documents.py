@@ -193,6 +193,17 @@ def test_toxicity_learns_misspellings_and_quotations(spark):
     assert toxicity.fit(docs, labels.where("toxic = 0")).entries == {}
 
 
+def test_toxicity_finds_misspellings_of_inflected_insults(spark):
+    # Made-up labels: texts with an insult that begins with "grobn" are toxic.
+    insults = ["grobnik", "grobniks", "grobnical"]
+    texts = [" ".join(prose(i, 40) + ([insults[i // 5 % 3]] if i % 5 == 0 else []) + prose(i + 1000, 10)) for i in range(200)]
+    labels = spark.createDataFrame([(i, int(i % 5 == 0)) for i in range(200)], "doc_id long, toxic int")
+    trie = toxicity.Trie(toxicity.fit(table(spark, texts), labels).entries)
+    assert [trie.kind(w) for w in ("grobnik", "grobnicle", "gr0bnik", "grabniks", "table")] == [
+        toxicity.EXACT, toxicity.EXACT, toxicity.MISSPELLED, toxicity.MISSPELLED, 0,
+    ]
+
+
 def test_toxicity_on_held_out_documents(spark, sf001):
     rows = toxicity.toxicity_scores(spark, sf001).join(spark.read.parquet(f"{sf001}/labels.parquet"), "doc_id")
     held = rows.where("held_out and toxic is not null").select("predicted", "toxic").collect()
