@@ -1,7 +1,7 @@
 """Near-duplicate vectors by the order of their nearest reference points.
 
 Every vector is described by its nearest pivots (vectors sampled from the
-table). Vectors of one label meet in the inverted lists of their pivots; a
+table that lie apart, so a large group of near copies gives one of them). Vectors of one label meet in the inverted lists of their pivots; a
 pair that shares enough pivots is verified by its cosine, in the list of
 the first pivot it shares, so it counts once. Long lists are compared in
 blocks, and a block reports counts and a spanning set of links instead of
@@ -25,8 +25,11 @@ from kerbside.llm.vectors import matrix, numbered
 ship_by_value(__name__)
 
 COSINE = 0.98
-# The pivots are a sample of this size; every vector keeps its nearest ones.
+# Number of pivots; every vector keeps its nearest ones.
 PIVOTS, NEAREST, SHARED = 64, 8, 3
+# Pivots are chosen from so many vectors, and no two have a higher cosine than this:
+# near copies would order pivots from among themselves almost at random.
+CANDIDATES, APART = 1024, 0.7
 BLOCK_VECTORS = 1024
 
 
@@ -38,7 +41,7 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFr
     a vec_id are one vector; rows without one are left out.
     """
     usable = numbered(vectors).where("label is not null").where(F.exists("vector", lambda x: x != 0))
-    sample = [r.vector for r in usable.orderBy(F.xxhash64("vec_id"), "vec_id").select("vector").limit(PIVOTS).collect()]
+    sample = _apart([r.vector for r in usable.orderBy(F.xxhash64("vec_id"), "vec_id").select("vector").limit(CANDIDATES).collect()])
     described = saved(usable.mapInArrow(_described(sample), "vec_id long, vector array<double>, label long, width int, pivots array<int>"))
     listed = described.withColumn("pivot", F.explode("pivots"))
     lists = listed.groupBy("label", "width", "pivot").agg(F.ceil(F.count("*") / BLOCK_VECTORS).cast("int").alias("blocks"))
@@ -68,6 +71,21 @@ def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_vectors(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
 
 
+def _apart(candidates: list[list[float]]) -> list[list[float]]:
+    """The first vectors that are not close to one chosen before; where they are too few, fixed random directions too."""
+    width = max(map(len, candidates), default=0)
+    random = np.random.default_rng(0).normal(size=(PIVOTS, width)).tolist()
+    chosen, units = [], np.zeros((0, width))
+    for vector in candidates:
+        unit = np.array(vector + [0.0] * (width - len(vector)))
+        unit /= np.abs(unit).max()
+        unit /= np.linalg.norm(unit)
+        if len(chosen) < PIVOTS and (units @ unit <= APART).all():
+            chosen.append(vector)
+            units = np.vstack([units, unit])
+    return (chosen + random)[:PIVOTS]
+
+
 def _described(sample: list[list[float]]):
     """Adds each vector's nearest pivots. Pivots of another width are cut or filled with zeros."""
 

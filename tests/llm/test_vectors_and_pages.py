@@ -50,6 +50,19 @@ def test_vector_links_equal_brute_force(spark, monkeypatch):
     assert {got[i].component_id for i in range(300, 308)} == {got[5].component_id}
 
 
+def test_vector_links_inside_a_large_group_of_near_copies(spark):
+    rng = np.random.default_rng(5)
+    vectors = rng.normal(size=(1500, 64))
+    vectors[::3] = vectors[0] + rng.normal(size=(500, 64)) * 0.12
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    rows = [(i, v.tolist(), 1, 0) for i, v in enumerate(vectors.astype(np.float32))]
+    got = vector_dedup.near_duplicate_vectors(spark.createDataFrame(rows, SCHEMA)).agg(F.sum("n_links")).first()[0]
+    exact = np.array([r[1] for r in rows])
+    exact /= np.linalg.norm(exact, axis=1, keepdims=True)
+    links = int((exact @ exact.T >= vector_dedup.COSINE).sum()) - len(rows)
+    assert links > 100_000 and 0.995 * links <= got <= links
+
+
 def test_page_text_leaves_templates_out(spark):
     passage = "A passage that many articles share."
     pages = [
