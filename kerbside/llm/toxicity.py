@@ -32,9 +32,8 @@ ship_by_value(__name__)
 # Labelled documents that the lexicon and the model are fitted on, at most.
 FIT_DOCUMENTS = 20_000
 LEXICON_ENTRIES = 5_000
-# An entry stands in at least so many toxic documents, and in this share of them:
-# a word of one copied text is no insult.
-LEAST_DOCUMENTS, LEAST_SHARE = 4, 0.02
+# An entry stands in at least so many different toxic texts: a word of one copied text is no insult.
+LEAST_TEXTS = 4
 # Share of documents with an entry that must be toxic, smoothed toward the overall share.
 LEAST_PURITY = 0.8
 SHORTEST_BEGINNING, LONGEST_BEGINNING = 3, 10
@@ -76,11 +75,12 @@ def fit(docs: DataFrame, labels: DataFrame, most: int = FIT_DOCUMENTS) -> Model:
     total, toxic = rows.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     if not toxic or toxic == total:
         return Model({}, frozenset(), np.array([-10.0, 0, 0]))
+    texts = rows.groupBy("text").agg(F.max("toxic").alias("toxic"))
     words = saved(
-        rows.mapInArrow(_word_documents, "word string, toxic long, documents long").groupBy("word")
+        texts.mapInArrow(_word_documents, "word string, toxic long, documents long").groupBy("word")
         .agg(F.sum("toxic").alias("toxic"), F.sum("documents").alias("documents"))
     )
-    entries = _lexicon(words, toxic / total, max(LEAST_DOCUMENTS, LEAST_SHARE * toxic))
+    entries = _lexicon(words, toxic / total)
     alike = words.where("documents > toxic").select("word").mapInArrow(_misspelled(entries), "word string")
     ordinary = frozenset(r.word for r in alike.collect())
     features = rows.mapInArrow(_featured(entries, ordinary), "toxic int, hits double, density double").toPandas()
@@ -136,7 +136,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", held_out().alias("held_out"), "score", "predicted", "hits")
 
 
-def _lexicon(words: DataFrame, share: float, least: float) -> dict[str, bool]:
+def _lexicon(words: DataFrame, share: float) -> dict[str, bool]:
     """Entries: words and beginnings with many toxic and hardly any clean documents."""
     sizes = F.sequence(F.lit(SHORTEST_BEGINNING), F.least(F.length("word"), F.lit(LONGEST_BEGINNING)))
     begun = words.where(F.length("word") >= SHORTEST_BEGINNING).select(
@@ -145,8 +145,8 @@ def _lexicon(words: DataFrame, share: float, least: float) -> dict[str, bool]:
     purity = (F.col("toxic") + 2 * share) / (F.col("documents") + 2)
     begun = begun.groupBy("entry").agg(
         F.sum("toxic").alias("toxic"), F.sum("documents").alias("documents"), F.max("toxic").alias("largest")
-    ).where((F.col("toxic") >= least) & (purity >= LEAST_PURITY)).select("entry", "toxic", (F.col("documents") - F.col("toxic")).alias("clean"), "largest")
-    whole = words.where((F.col("toxic") >= least) & (purity >= LEAST_PURITY)).select("word", "toxic")
+    ).where((F.col("toxic") >= LEAST_TEXTS) & (purity >= LEAST_PURITY)).select("entry", "toxic", (F.col("documents") - F.col("toxic")).alias("clean"), "largest")
+    whole = words.where((F.col("toxic") >= LEAST_TEXTS) & (purity >= LEAST_PURITY)).select("word", "toxic")
     pure = {r.entry: r for r in begun.orderBy(F.desc("toxic"), "entry").limit(LEXICON_ENTRIES).collect()}
     entries = {r.word: True for r in whole.orderBy(F.desc("toxic"), "word").limit(LEXICON_ENTRIES).collect()}
     following: dict[str, list] = {}
@@ -221,6 +221,11 @@ def _logistic(features: np.ndarray, toxic: np.ndarray) -> np.ndarray:
         used &= ~against
 
 
+def _shortened(word: str) -> list[str]:
+    """The word, and the word without each of its letters."""
+    return [word, *(word[:i] + word[i + 1 :] for i in range(len(word)))]
+
+
 class Trie:
     """Lexicon entries by letters; matches words exactly or within one edit."""
 
@@ -231,6 +236,10 @@ class Trie:
             for letter in text:
                 node = node.setdefault(letter, {})
             node["word" if word else "beginning"] = len(text)
+        words = [t for t, word in entries.items() if word and len(t) >= SHORTEST_MISSPELLED]
+        self.longest = max(map(len, words), default=-1)
+        # Texts within one edit are equal once each has lost a letter at most, so few words need the automaton.
+        self.shortened = {short for word in words for short in _shortened(word)}
 
     def kind(self, word: str) -> int:
         """EXACT, MISSPELLED or 0."""
@@ -244,7 +253,9 @@ class Trie:
         else:
             if "word" in node:
                 return EXACT
-        return MISSPELLED if len(word) >= SHORTEST_MISSPELLED - 1 and self._within_one_edit(word) else 0
+        if not SHORTEST_MISSPELLED - 1 <= len(word) <= self.longest + 1 or self.shortened.isdisjoint(_shortened(word)):
+            return 0
+        return MISSPELLED if self._within_one_edit(word) else 0
 
     def _within_one_edit(self, word: str) -> bool:
         """Walk the trie with the automaton of ``word``.

@@ -204,6 +204,18 @@ def test_toxicity_finds_misspellings_of_inflected_insults(spark):
     ]
 
 
+def test_toxicity_learns_a_wide_vocabulary_of_insults(spark):
+    # Made-up labels: each of 100 insults stands in 8 of 800 toxic texts, and one toxic text has 30 copies.
+    insults = [first + second + "uvwxy" for first in "klmnopqrst" for second in "klmnopqrst"]
+    texts = [" ".join(prose(i, 12) + [insults[i % 100]]) for i in range(800)] + ["wolkig morgenrot"] * 30
+    texts += [" ".join(prose(i, 12)) for i in range(2000, 3200)]
+    labels = spark.createDataFrame([(i, int(i < 830)) for i in range(len(texts))], "doc_id long, toxic int")
+    model = toxicity.fit(table(spark, texts), labels)
+    trie = toxicity.Trie(model.entries)
+    assert sum(trie.kind(word) == toxicity.EXACT for word in insults) == len(insults)
+    assert trie.kind("wolkig") == trie.kind("morgenrot") == 0
+
+
 def test_toxicity_on_held_out_documents(spark, sf001):
     rows = toxicity.toxicity_scores(spark, sf001).join(spark.read.parquet(f"{sf001}/labels.parquet"), "doc_id")
     held = rows.where("held_out and toxic is not null").select("predicted", "toxic").collect()
