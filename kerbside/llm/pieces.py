@@ -70,9 +70,9 @@ def decoded(tokens: DataFrame, model_path: str) -> DataFrame:
 
 
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Piece ids of every document, for the 32,000-piece model in TOKENIZER_DIR."""
+    """Piece ids of every document and the text they decode to, for the 32,000-piece model in TOKENIZER_DIR."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return encoded(spark.read.parquet(f"{data_dir}/documents.parquet"), model)
+    return decoded(encoded(spark.read.parquet(f"{data_dir}/documents.parquet"), model), model)
 
 
 class _Names(dict):

@@ -121,6 +121,12 @@ def test_pieces_and_counts_equal_the_library(spark, sf0001):
     assert {r.doc_id: r.n_tokens for r in token_counts.token_counts(docs, path).collect()} == {i: len(x) for i, x in expected.items()}
 
 
+def test_encoded_documents_come_with_their_decoded_text(spark, odd):
+    docs = spark.read.parquet(f"{odd}/documents.parquet").selectExpr("cast(doc_id as long) doc_id", "coalesce(text, '') text")
+    rows = pieces.encoded_documents(spark, odd).select("doc_id", "text")
+    assert rows.exceptAll(docs).count() == docs.exceptAll(rows).count() == 0
+
+
 def test_words_encoded_together_have_the_ids_they_have_alone():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
         words = packing.WordIds(file.read())
