@@ -13,4 +13,7 @@ Each module holds one operator with its general interface and a thin job
 - ``top_k``: exact inner-product search by refining score histograms.
 - ``page_text``: main text of web pages without site templates.
 - ``vector_dedup``: near-duplicate vectors by their nearest reference points.
+- ``filter_audit``: what document filters remove, in every order they may run.
+- ``url_rules``: allow and block rules for web addresses, matched all at once.
+- ``resampling``: documents drawn towards the word distribution of a target text.
 """
