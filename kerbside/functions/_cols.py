@@ -1,6 +1,6 @@
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -20,3 +20,13 @@ def let(body, **values) -> Column:
     """
     bound = F.struct(*[as_col(v).alias(k) for k, v in values.items()])
     return F.transform(F.array(bound), body)[0]
+
+
+def with_once(df: DataFrame, **values) -> DataFrame:
+    """``df`` with columns that are computed once per row, whatever uses them later.
+
+    They come from a one-row generator, so the optimizer can copy their
+    expressions neither into later columns nor into filters it pushes
+    down. Unlike :func:`let`, a generator is part of the generated code.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*[as_col(v).alias(k) for k, v in values.items()]))))

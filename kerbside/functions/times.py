@@ -14,13 +14,16 @@ from pyspark.sql import functions as F
 from kerbside.functions._cols import as_col
 
 # A report time as the feed writes it: date, blank or 'T', time of day.
-REPORT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}$"
+REPORT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}\z"
 
 # A timetable clock: hours (may exceed 23), minutes and seconds 0-59.
-CLOCK_PATTERN = r"^(\d+):([0-5]\d):([0-5]\d)$"
+CLOCK_PATTERN = r"^(\d+):([0-5]\d):([0-5]\d)\z"
 
 SECONDS_PER_DAY = 86400
 
+# The last date that 'yyyy-MM-dd' can write.
+LAST_DATE = "9999-12-31"
+
 # Weekday names for Spark's numbering, Sunday 1 to Saturday 7.
 WEEKDAY_NAMES = ["Sun", "Mon", "Tue", "Wed", "Thu", "Fri", "Sat"]
 
@@ -40,17 +43,25 @@ def format_timestamp(c) -> Column:
     return as_col(c).cast("timestamp_ntz").cast("string")
 
 
-def clock_seconds(c) -> Column:
-    """Seconds after midnight of an 'H:MM:SS' clock; hours may exceed 23.
+def clock_number(c) -> Column:
+    """An 'H:MM:SS' clock as the number HMMSS; hours may exceed 23.
 
-    Unreadable text (``--:--:--``, minutes or seconds above 59) gives NULL:
-    it extracts as '' and every part casts to NULL.
+    Unreadable text (``--:--:--``, minutes or seconds above 59, more digits
+    than a bigint holds) gives NULL: it extracts as '' and casts to NULL.
     """
-    parts = F.split(F.regexp_extract(as_col(c), CLOCK_PATTERN, 0), ":")
-    h = F.try_element_at(parts, F.lit(1)).try_cast("bigint")
-    m = F.try_element_at(parts, F.lit(2)).try_cast("bigint")
-    s = F.try_element_at(parts, F.lit(3)).try_cast("bigint")
-    return h * 3600 + m * 60 + s
+    return F.translate(F.regexp_extract(as_col(c), CLOCK_PATTERN, 0), ":", "").try_cast("bigint")
+
+
+def number_seconds(n) -> Column:
+    """Seconds after midnight of a clock read by :func:`clock_number`."""
+    n = as_col(n)
+    # A minute is written as 100 and an hour as 10,000: 40 and 2,400 more than their seconds.
+    return n - F.floor(n / F.lit(100)) * 40 - F.floor(n / F.lit(10_000)) * 2400
+
+
+def clock_seconds(c) -> Column:
+    """Seconds after midnight of an 'H:MM:SS' clock; NULL where :func:`clock_number` is."""
+    return number_seconds(clock_number(c))
 
 
 def seconds_of_day(ts) -> Column:
@@ -80,9 +91,11 @@ def schedule_shift_days(recorded_ts, clock_secs, tolerance: float = 12.0) -> Col
 
 
 def repaired_schedule(recorded_ts, clock_secs, shift_days) -> Column:
-    """Midnight of the recorded date + clock + shift, as a timestamp."""
+    """Midnight of the recorded date + clock + shift, as a timestamp; NULL after the year 9999."""
     offset = as_col(clock_secs) + as_col(shift_days) * SECONDS_PER_DAY
-    return F.timestamp_add("SECOND", offset, start_of_day(recorded_ts))
+    days_left = F.datediff(F.lit(LAST_DATE).cast("date"), F.to_date(as_col(recorded_ts)))
+    within = F.when(offset < (days_left.cast("bigint") + 1) * SECONDS_PER_DAY, offset)
+    return F.timestamp_add("SECOND", within, start_of_day(recorded_ts))
 
 
 def hour_start(ts) -> Column:

@@ -10,27 +10,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions import times
-from kerbside.functions._cols import let
+from kerbside.functions._cols import with_once
 from kerbside.sources.feed_csv import feed_month_start
 
 RECORDED = "recorded_at_time"
 SCHEDULED = "scheduled_arrival_time"
 
+# Typed companions of the cleaned time texts, kept by ``keep_typed``.
+TYPED_RECORDED = "_recorded_ts"
+TYPED_SCHEDULED = "_fixed_ts"
 
-def repair_schedule_columns(df: DataFrame, tolerance: float = 12.0) -> DataFrame:
-    """Add ``_recorded_ts``, ``_shift`` and ``_fixed_ts`` helper columns.
-
-    The parsed report time and clock are bound once (see
-    :func:`kerbside.functions._cols.let`), so the repaired time is a small
-    expression wherever the optimizer copies it.
-    """
-    def repair(v):
-        shift = times.schedule_shift_days(v["r"], v["c"], tolerance)
-        return F.struct(shift.alias("shift"), times.repaired_schedule(v["r"], v["c"], shift).alias("fixed"))
 
-    repaired = let(repair, r=times.parse_report_time(RECORDED), c=times.clock_seconds(SCHEDULED))
-    df = df.withColumns({"_recorded_ts": times.parse_report_time(RECORDED), "_repair": repaired})
-    return df.withColumns({"_shift": F.col("_repair.shift"), "_fixed_ts": F.col("_repair.fixed")}).drop("_repair")
+def repair_schedule_columns(df: DataFrame, tolerance: float = 12.0) -> DataFrame:
+    """Add ``_recorded_ts``, ``_shift`` and ``_fixed_ts`` helper columns, each computed once per row."""
+    df = with_once(df, **{TYPED_RECORDED: times.parse_report_time(RECORDED), "_clock": times.clock_number(SCHEDULED)})
+    clock = times.number_seconds("_clock")
+    df = df.withColumn("_shift", times.schedule_shift_days(TYPED_RECORDED, clock, tolerance))
+    return with_once(df, **{TYPED_SCHEDULED: times.repaired_schedule(TYPED_RECORDED, clock, "_shift")}).drop("_clock")
 
 
 def drop_missing_times(df: DataFrame) -> DataFrame:
@@ -38,11 +34,6 @@ def drop_missing_times(df: DataFrame) -> DataFrame:
     return df.where(F.col(RECORDED).isNotNull() & F.col(SCHEDULED).isNotNull())
 
 
-# Typed companions of the cleaned time texts, kept by ``keep_typed``.
-TYPED_RECORDED = "_recorded_ts"
-TYPED_SCHEDULED = "_fixed_ts"
-
-
 def clean_bus_records(df: DataFrame, tolerance: float = 12.0, keep_typed: bool = False) -> DataFrame:
     """Ingest cleaning: drop rows missing a time, date the timetable clock, normalise time text.
 

@@ -28,6 +28,13 @@ EXTRA_CASES_12 = [
     ("junk", "01:00:00", None),
     ("2023-04-11T20:00:00", "18:00:00", "2023-04-11 18:00:00"),
     ("2023-04-11 20:00:00", "--:--:--", None),
+    ("2023-04-11 20:00:00", "9999999999:00:00", None),
+    ("2023-04-11 20:00:00", "9000000000000000:00:00", None),
+    ("2023-04-11 20:00:00", "9" * 40 + ":00:00", None),
+    ("2023-04-11 20:00:00", "69922535:59:59", "9999-12-30 23:59:59"),
+    ("2023-04-11 20:00:00", "80000000:00:00", None),
+    ("2023-04-11 20:00:00", "18:00:00\n", None),
+    ("2023-04-11 20:00:00\n", "18:00:00", None),
 ]
 
 
