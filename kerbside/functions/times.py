@@ -147,6 +147,12 @@ def period_start(ts, grain: str) -> Column:
     raise ValueError(f"unknown time grain {grain!r}")
 
 
+# Distance between the starts of two periods that follow each other.
+GRAIN_STEPS = {
+    "day": "INTERVAL 1 DAY", "week": "INTERVAL 7 DAY", "month": "INTERVAL 1 MONTH", "quarter": "INTERVAL 3 MONTH", "year": "INTERVAL 1 YEAR"
+}
+
+
 def ntz_literal(value) -> Column:
     """A wall-clock literal (datetime, date or text) as ``timestamp_ntz``, zone-free."""
     text = value.isoformat(sep=" ") if hasattr(value, "hour") else str(value)

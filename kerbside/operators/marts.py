@@ -28,12 +28,16 @@ def _month(fact: DataFrame) -> DataFrame:
     return fact.withColumn("DateMonth", times.month_start("RecordDateTime"))
 
 
-def delay_per_line_stop_weekday(fact: DataFrame, stops: DataFrame) -> DataFrame:
-    """Mean delay per month, line, stop and weekday, with line attributes and stop location."""
+def stop_weekday_averages(fact: DataFrame) -> DataFrame:
+    """Mean delay per month, line, stop and weekday, with the attributes that belong to the line."""
     # The line id is made from name and direction, so these do not split its groups.
     keys = ["DateMonth", *LINE_COLUMNS, "BusStopId", "DayOfWeek"]
-    agg = _month(fact.where("BusLineId is not null")).groupBy(*keys).agg(F.avg("DelaySeconds").alias("AverageDelay"))
-    out = agg.join(stops.select("BusStopId", "BusStopLocation"), "BusStopId")
+    return _month(fact.where("BusLineId is not null")).groupBy(*keys).agg(F.avg("DelaySeconds").alias("AverageDelay"))
+
+
+def with_stop_locations(averages: DataFrame, stops: DataFrame) -> DataFrame:
+    """The line-stop-weekday mart from its averages and the stop table."""
+    out = averages.join(stops.select("BusStopId", "BusStopLocation"), "BusStopId")
     return out.select(
         "DateMonth",
         times.month_name("DateMonth").alias("MonthName"),
@@ -48,17 +52,23 @@ def delay_per_line_stop_weekday(fact: DataFrame, stops: DataFrame) -> DataFrame:
     )
 
 
+def delay_per_line_stop_weekday(fact: DataFrame, stops: DataFrame) -> DataFrame:
+    """Mean delay per month, line, stop and weekday, with line attributes and stop location."""
+    return with_stop_locations(stop_weekday_averages(fact), stops)
+
+
 def delay_per_line_weather(fact: DataFrame) -> DataFrame:
     """Mean delay per month, line and weather description (NULL weather is its own group)."""
     keys = ["DateMonth", *LINE_COLUMNS, "Weather"]
-    out = _month(fact.where("BusLineId is not null")).groupBy(*keys).agg(F.avg("DelaySeconds").alias("AverageDelay"))
-    return out.select(
-        "DateMonth",
-        times.month_name("DateMonth").alias("MonthName"),
-        "BusLineId",
-        "BusLineName",
-        "Weather",
-        "AverageDelay",
+    return with_month_name(
+        _month(fact.where("BusLineId is not null")).groupBy(*keys).agg(F.avg("DelaySeconds").alias("AverageDelay"))
+    )
+
+
+def with_month_name(averages: DataFrame) -> DataFrame:
+    """The line-weather mart from its averages."""
+    return averages.select(
+        "DateMonth", times.month_name("DateMonth").alias("MonthName"), "BusLineId", "BusLineName", "Weather", "AverageDelay"
     )
 
 
@@ -94,3 +104,53 @@ def dense_monthly_line_delay(fact: DataFrame) -> DataFrame:
     return out.select(
         "DateMonth", "BusLineId", "AverageDelay", F.coalesce("Reports", F.lit(0)).cast("bigint").alias("Reports")
     )
+
+
+# ---------------------------------------------------------------- totals that add up
+
+TOTAL_KEYS = ["Date", *LINE_COLUMNS, "BusStopId", "DayOfWeek", "Weather"]
+
+
+def delay_totals(fact: DataFrame) -> DataFrame:
+    """Number and summed delay of fact rows per day, line, stop and weather.
+
+    Totals of separate reports add up to those of all of them, which holds
+    for no average; every mean below is a sum of delays over a sum of counts.
+    """
+    return fact.withColumn("Date", F.to_date("RecordDateTime")).groupBy(*TOTAL_KEYS).agg(
+        F.count(F.lit(1)).alias("Reports"), F.sum("DelaySeconds").alias("DelaySeconds")
+    )
+
+
+def mean_of_totals(totals: DataFrame, keys: list[str]) -> DataFrame:
+    """Mean delay per ``keys``, from totals of any number of deliveries."""
+    return totals.groupBy(*keys).agg((F.sum("DelaySeconds") / F.sum("Reports")).alias("AverageDelay"))
+
+
+def dense_metric(totals: DataFrame, grains: list[str]) -> DataFrame:
+    """Reports and mean delay per line and period of every grain, periods without reports included.
+
+    All lines have all periods from the earliest to the latest that holds a
+    report of any line; an empty one has 0 reports and a NULL mean. Days are
+    summed once and then counted for every grain.
+    """
+    daily = totals.groupBy("BusLineId", "Date").agg(F.sum("Reports").alias("n"), F.sum("DelaySeconds").alias("delay"))
+    span = daily.agg(F.min("Date").alias("lo"), F.max("Date").alias("hi"))
+    starts = F.array(*[
+        F.struct(F.lit(g).alias("Grain"), times.period_start("Date", g).alias("PeriodStart")) for g in grains
+    ])
+    observed = daily.select("BusLineId", "n", "delay", F.inline(starts))
+    periods = F.array(*[
+        F.struct(F.lit(g).alias("Grain"), F.sequence(
+            times.period_start("lo", g), times.period_start("hi", g), F.expr(times.GRAIN_STEPS[g])
+        ).alias("starts")) for g in grains
+    ])
+    # One row of dates, read once; each line then makes its own periods.
+    first = span.first()
+    lines = daily.select("BusLineId").distinct().withColumns({c: F.lit(first[c]).cast("date") for c in ("lo", "hi")})
+    empty = lines.select("BusLineId", F.inline(periods)).select(
+        "BusLineId", F.lit(0).cast("bigint").alias("n"), F.lit(None).cast("bigint").alias("delay"), "Grain", F.explode("starts").alias("PeriodStart")
+    )
+    return observed.unionByName(empty).groupBy("Grain", "PeriodStart", "BusLineId").agg(
+        F.sum("n").alias("Reports"), F.sum("delay").alias("_delay")
+    ).select("Grain", "PeriodStart", "BusLineId", "Reports", F.try_divide("_delay", "Reports").alias("AverageDelay"))

@@ -31,6 +31,18 @@ def int_weather_city(
     return joined.select("RecordDateTime", "Humidity", "Temperature", "Weather")
 
 
+def city_readings(tables: dict[str, DataFrame]) -> DataFrame:
+    """Wide tables in one long form: a row per variable, row and city, with its number or its text."""
+    parts = []
+    for variable, wide in tables.items():
+        hour, *cities = wide.columns
+        value, other = ("Text", "Number") if variable == "weather_description" else ("Number", "Text")
+        long = wide.unpivot(hour, cities, "City", value)
+        none = F.lit(None).cast("double" if other == "Number" else "string").alias(other)
+        parts.append(long.select(F.lit(variable).alias("variable"), F.col(hour).alias("datetime"), "City", value, none))
+    return reduce(DataFrame.unionByName, parts).select("variable", "datetime", "City", "Number", "Text")
+
+
 def weather_all_cities(temperature: DataFrame, humidity: DataFrame, description: DataFrame) -> DataFrame:
     """Every city's hourly weather, joined on city and exact hour."""
     t = stg_weather(temperature, "temperature").select("City", "RecordDateTime", "Temperature")
