@@ -85,6 +85,28 @@ def delay_propagation(visit_rows: DataFrame, gap_s: int = TRIP_GAP_S) -> DataFra
     )
 
 
+def segment_running_times(trip_visits: DataFrame) -> DataFrame:
+    """Time between successive stops of a trip and where buses lose time, per line, stop pair and hour.
+
+    ``trip_visits`` are visits with the number of their trip (``_trip``). A run
+    leads from a visit to the next one of the same trip, if that is at
+    another stop. Windows hold one trip of one vehicle.
+    """
+    trip = Window.partitionBy("vehicle_ref", "_trip").orderBy("ArrivalDateTime", "BusStopId")
+    following = {c: F.lead(c).over(trip) for c in ("BusStopId", "ArrivalDateTime", "DelaySeconds")}
+    runs = trip_visits.withColumns({f"_next_{c}": value for c, value in following.items()}).where("_next_BusStopId <> BusStopId")
+    seconds = times.seconds_between("ArrivalDateTime", "_next_ArrivalDateTime")
+    return runs.groupBy(
+        "BusLineId", F.col("BusStopId").alias("FromStopId"), F.col("_next_BusStopId").alias("ToStopId"),
+        F.hour("ArrivalDateTime").cast("bigint").alias("HourOfDay"),
+    ).agg(
+        F.count(F.lit(1)).alias("Runs"),
+        F.percentile(seconds, 0.5).alias("MedianSeconds"),
+        F.percentile(seconds, 0.9).alias("P90Seconds"),
+        F.avg(F.col("_next_DelaySeconds") - F.col("DelaySeconds")).alias("MeanDelayChange"),
+    )
+
+
 def stop_delay_profile(order: DataFrame, delays: DataFrame) -> DataFrame:
     """Mean delay per month at each stop of a line, in the stop's order along the line.
 

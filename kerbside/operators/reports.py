@@ -29,11 +29,11 @@ def _month_col():
 def slice_delays(
     fact: DataFrame,
     month: dt.date | str,
-    lines: list[str],
+    lines: list[str] | None,
     directions: list[int],
     weekdays: list[int],
 ) -> DataFrame:
-    """Facts of one month for the chosen line names, directions and weekdays.
+    """Facts of one month for the chosen line names (None: all), directions and weekdays.
 
     When the facts come from a month-partitioned table (a ``DateMonth``
     column is present) the month predicate also prunes partitions.
@@ -49,7 +49,7 @@ def slice_delays(
     rows = rows.where(
         (ts >= times.ntz_literal(start))
         & (ts < times.ntz_literal(end))
-        & F.col("BusLineName").isin(list(lines))
+        & (F.col("BusLineName").isNotNull() if lines is None else F.col("BusLineName").isin(list(lines)))
         & F.col("BusLineDirection").isin([int(d) for d in directions])
         & F.col("DayOfWeek").isin([int(w) for w in weekdays])
     )
@@ -88,6 +88,58 @@ def delay_hotspots(fact: DataFrame, limit: int | None = None) -> DataFrame:
     return out.select("BusStopId", "BusStopName", "BusLineId", "BusStopLocation", "AverageDelay", "Reports")
 
 
+def dashboard_page(selection: DataFrame) -> DataFrame:
+    """Line ranking, weekday chart and stop map of the selected facts, from one pass over them.
+
+    One row per line, weekday and stop, told apart by ``Panel``. ``Position``
+    is its place in the panel: lines and stops worst first, weekdays from Sunday.
+    """
+    panels = {
+        "line": ["BusLineId", "BusLineName"],
+        "weekday": ["DayOfWeek"],
+        "stop": ["BusStopId", "BusStopName", "BusStopLocation"],
+    }
+    columns = [c for keys in panels.values() for c in keys]
+    items = selection.groupingSets([[F.col(c) for c in keys] for keys in panels.values()], *columns).agg(
+        _mean_delay(), _reports(), F.grouping("BusLineId").alias("_no_line"), F.grouping("DayOfWeek").alias("_no_weekday")
+    )
+    panel = F.when(F.col("_no_line") == 0, "line").when(F.col("_no_weekday") == 0, "weekday").otherwise("stop")
+    items = items.select(
+        panel.alias("Panel"),
+        F.coalesce("BusLineId", "BusStopId", F.col("DayOfWeek").cast("string")).alias("ItemId"),
+        F.coalesce("BusLineName", "BusStopName", times.weekday_name("DayOfWeek")).alias("Label"),
+        F.col("BusStopLocation").alias("Location"), "AverageDelay", "Reports", "DayOfWeek",
+    )
+    order = Window.partitionBy("Panel").orderBy("DayOfWeek", F.desc("AverageDelay"), "ItemId")
+    return items.select(
+        "Panel", F.row_number().over(order).cast("bigint").alias("Position"), "ItemId", "Label", "Location", "AverageDelay", "Reports"
+    )
+
+
+def reconcile_fact(delays: DataFrame, fact: DataFrame) -> DataFrame:
+    """Per month, what became of the delay rows in the production fact.
+
+    Weather is matched by the hour, so both tables are counted by hour and
+    then compared: an hour without fact rows had no weather, one with more
+    of them than delays had repeated weather.
+    """
+    def hourly(rows: DataFrame, prefix: str) -> DataFrame:
+        return rows.groupBy(times.hour_start("RecordDateTime").alias("_hour")).agg(
+            F.count(F.lit(1)).alias(f"{prefix}_n"), F.sum("DelaySeconds").alias(f"{prefix}_s")
+        )
+
+    both = hourly(delays, "d").join(hourly(fact, "f"), "_hour", "left").fillna(0, ["f_n"])
+    lost = F.col("f_n") == 0
+    return both.groupBy(times.month_start("_hour").alias("DateMonth")).agg(
+        F.sum("d_n").alias("Delays"),
+        F.sum(F.when(lost, F.col("d_n")).otherwise(0)).alias("WithoutWeather"),
+        F.sum(F.when(lost, 0).otherwise(F.col("f_n") - F.col("d_n"))).alias("ExtraCopies"),
+        F.sum("f_n").alias("FactRows"),
+        (F.sum("d_s") / F.sum("d_n")).alias("DelayMean"),
+        F.try_divide(F.sum("f_s"), F.sum("f_n")).alias("FactMean"),
+    )
+
+
 def delay_by_weather(fact: DataFrame) -> DataFrame:
     """Mean delay per month and weather description across all lines."""
     return fact.groupBy(_month_col(), "Weather").agg(_mean_delay(), _reports())

@@ -34,8 +34,11 @@ def visit_reports(delays_with_vehicle: DataFrame, gap_s: int = VISIT_GAP_S) -> D
     return number_sessions(rows, keys, order, "_day", new)
 
 
-def visits(delays_with_vehicle: DataFrame, gap_s: int = VISIT_GAP_S) -> DataFrame:
-    """One row per visit: arrival (first report), its delay, last report time, report count."""
+def visits(delays_with_vehicle: DataFrame, gap_s: int = VISIT_GAP_S, first_values: tuple[str, ...] = ()) -> DataFrame:
+    """One row per visit: arrival (first report), its delay, last report time, report count.
+
+    ``first_values`` are columns whose value at the first report is kept.
+    """
     rows = visit_reports(delays_with_vehicle, gap_s)
     first = F.struct(F.col("RecordDateTime"), F.col("DelaySeconds"))
     return rows.groupBy("vehicle_ref", "BusStopId", "BusLineId", "_session").agg(
@@ -43,6 +46,7 @@ def visits(delays_with_vehicle: DataFrame, gap_s: int = VISIT_GAP_S) -> DataFram
         F.max("RecordDateTime").alias("LastDateTime"),
         F.min_by("DelaySeconds", first).alias("DelaySeconds"),
         F.count(F.lit(1)).alias("Reports"),
+        *[F.min_by(c, first).alias(c) for c in first_values],
     ).drop("_session")
 
 

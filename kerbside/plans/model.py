@@ -252,6 +252,28 @@ def slice_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.slice_delays(fact_rows(spark, data_dir), "2028-03-01", ["TX1"], [0, 1], [2, 3, 4, 5, 6])
 
 
+def stored_fact(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """The month-partitioned fact of a warehouse, built only if it has none yet."""
+    wh = Warehouse.for_session(spark, warehouse)
+    return wh.read("bus_delays") if wh.exists("bus_delays") else write_fact(wh, fact_rows(spark, data_dir))
+
+
+def dashboard_page(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, month: str = "2028-03-01", lines: list[str] | None = None,
+    directions: tuple[int, ...] = (0, 1), weekdays: tuple[int, ...] = (2, 3, 4, 5, 6),
+) -> DataFrame:
+    """Line ranking, weekday chart and stop map of one selection of the stored fact."""
+    fact = stored_fact(spark, data_dir, warehouse)
+    return reports.dashboard_page(reports.slice_delays(fact, month, lines, list(directions), list(weekdays)))
+
+
+def fact_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly check of the fact against its delays: rows lost to missing weather or multiplied by repeated hours."""
+    delay_table = materialize(delay_rows(spark, data_dir))
+    hourly, stop_dim = materialize(city_weather_rows(spark, data_dir)), materialize(stop_rows(spark, data_dir))
+    return reports.reconcile_fact(delay_table, facts.bus_delays(delay_table, hourly, stop_dim))
+
+
 def rank_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines ranked by mean delay, worst first."""
     return reports.rank_lines(fact_rows(spark, data_dir))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbside.operators import delays, lines, visits
+from kerbside.operators import delays, lines, predictions, visits
 from kerbside.plans import model
 from kerbside.plans.warehouse import materialize
 
@@ -54,6 +54,18 @@ def delay_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.delay_propagation(visits.visits(delays_with_vehicle(spark, data_dir)))
 
 
+def segment_running_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running times between successive stops of vehicle trips, by hour of day."""
+    trip_rows = visits.trip_reports(model.staged_reports(spark, data_dir, extra=["vehicle_ref"])).withColumnRenamed("_session", "_trip")
+    rows = delays.int_bus_delays(trip_rows, extra=["vehicle_ref", "_trip"])
+    return lines.segment_running_times(visits.visits(rows, first_values=("_trip",)))
+
+
+def arrival_prediction_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well expected arrival times match real arrivals, per line and report status."""
+    return predictions.prediction_accuracy(model.staged_reports(spark, data_dir, extra=["vehicle_ref"]))
+
+
 def stop_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly mean delay at each stop of a line, listed in stop order along the line."""
     return lines.stop_delay_profile(stop_order_along_line(spark, data_dir), model.delay_rows(spark, data_dir))
