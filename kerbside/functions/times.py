@@ -38,6 +38,21 @@ def parse_report_time(c) -> Column:
     return F.translate(matched, "T", " ").try_cast("timestamp_ntz")
 
 
+# Day and month, either first, then the year, and a time of day with or without seconds.
+LOCAL_TIME_PATTERN = r"^(\d{1,2})([/.-])(\d{1,2})\2(\d{4})[ T](\d{1,2}:\d{2})(:\d{2})?\z"
+
+
+def parse_local_time(c, day_first: bool) -> Column:
+    """Read '31/12/2028 08:15' (``day_first``) or '12/31/2028 08:15' as a timestamp; year-first times are read too.
+
+    Anything else is NULL.
+    """
+    day, month = (1, 3) if day_first else (3, 1)
+    part = {name: F.regexp_extract(as_col(c), LOCAL_TIME_PATTERN, i) for name, i in {"d": day, "m": month, "y": 4, "t": 5, "s": 6}.items()}
+    text = F.concat(part["y"], F.lit("-"), F.lpad(part["m"], 2, "0"), F.lit("-"), F.lpad(part["d"], 2, "0"), F.lit(" "), part["t"], part["s"])
+    return F.coalesce(parse_report_time(c), text.try_cast("timestamp_ntz"))
+
+
 def format_timestamp(c) -> Column:
     """Render a whole-second timestamp as 'yyyy-MM-dd HH:mm:ss' (NULL stays NULL)."""
     return as_col(c).cast("timestamp_ntz").cast("string")

@@ -4,15 +4,16 @@ Spark's text and CSV readers do not open zip archives (they return the
 raw archive bytes as data), and an archive cannot be split. So archives
 are listed with the ``binaryFile`` source, each archive is opened in one
 Arrow batch by ``mapInPandas`` and emitted as ``(feed_file, line_no, line)``
-rows, and those rows are spread over the cluster before parsing. An
-archive is held in memory by its task (``binaryFile`` limits a file to
-2 GB), so archives should be cut to a size a task can hold.
+rows. The files inside are inflated as they are read, so a task holds
+the compressed archive (``binaryFile`` limits it to 2 GB) and one batch of
+lines, however large the files are.
 """
 
 from __future__ import annotations
 
 import io
 import zipfile
+from itertools import islice
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -24,31 +25,25 @@ ship_by_value(__name__)
 LINE_SCHEMA = "feed_file string, line_no bigint, line string"
 
 # Lines emitted per Arrow batch when an archive holds a large file.
-LINES_PER_BATCH = 100_000
+LINES_PER_BATCH = 50_000
 
 
 def _archive_lines(batches):
     for pdf in batches:
         for content in pdf["content"]:
-            with zipfile.ZipFile(io.BytesIO(bytes(content))) as archive:
+            with zipfile.ZipFile(io.BytesIO(content)) as archive:
                 for member in archive.infolist():
-                    if member.is_dir():
-                        continue
-                    text = archive.read(member).decode("utf-8")
-                    lines = text.split("\n")
-                    if lines and lines[-1] == "" and text.endswith("\n"):
-                        lines.pop()
-                    lines = [ln[:-1] if ln.endswith("\r") else ln for ln in lines]
-                    name = member.filename.rsplit("/", 1)[-1]
-                    for start in range(0, len(lines), LINES_PER_BATCH):
-                        chunk = lines[start:start + LINES_PER_BATCH]
-                        yield pd.DataFrame(
-                            {
-                                "feed_file": name,
-                                "line_no": range(start + 1, start + 1 + len(chunk)),
-                                "line": chunk,
-                            }
-                        )
+                    if not member.is_dir():
+                        yield from _member_lines(archive, member)
+
+
+def _member_lines(archive: zipfile.ZipFile, member: zipfile.ZipInfo):
+    """Numbered lines of one file, inflated as they are read."""
+    name, number = member.filename.rsplit("/", 1)[-1], 1
+    with io.TextIOWrapper(archive.open(member), encoding="utf-8", newline="\n") as text:
+        while chunk := [line.removesuffix("\n").removesuffix("\r") for line in islice(text, LINES_PER_BATCH)]:
+            yield pd.DataFrame({"feed_file": name, "line_no": range(number, number + len(chunk)), "line": chunk})
+            number += len(chunk)
 
 
 def read_zipped_lines(spark: SparkSession, path: str, glob: str = "*.zip") -> DataFrame:
