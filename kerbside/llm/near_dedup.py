@@ -63,7 +63,9 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, block_texts
         F.min("doc_id").alias("id"), F.first("bands").alias("bands")
     )
     members = saved(_candidate_groups(texts, block_texts))
-    wanted = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
+    # Texts are shuffled once, here; what is compared below reads the candidates alone.
+    candidates = members.select("id").distinct().hint("merge")
+    wanted = saved(docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(candidates, "id"))
     links = saved(_compared(members.withColumn("outlier", F.lit(None).cast("boolean")), wanted, similarity))
     labels = saved(component_labels(links))
     rest = _outliers(members, labels, block_texts)
