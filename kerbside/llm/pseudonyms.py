@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import ipaddress
 import re
 from collections.abc import Callable, Iterator
 
@@ -28,16 +29,20 @@ DIGITS, LOWER, UPPER, HEX = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFG
 FIRST_DAY, DAYS = dt.date(1900, 1, 1).toordinal(), 73_049  # 1900 to 2099
 
 PHONE = r"""(?<![\w.])(?P<phone>\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)[ .-]?)?[0-9]{2,4}(?:[ .-]?[0-9]{2,4}){1,4}
-        |\([0-9]{3}\)[ ]?[0-9]{3}-[0-9]{4}|[0-9]{3}[.-][0-9]{3}[.-][0-9]{4})(?![\w])"""
+        |\([0-9]{3}\)[ ]?[0-9]{3}-[0-9]{4}|[0-9]{3}[.-][0-9]{3}[.-][0-9]{4}|[2-9][0-9]{2}[ ][2-9][0-9]{2}[ ][0-9]{4}
+        |0[1-9][0-9]{1,3}[ /-][0-9]{5,8})(?![\w]|[ -][0-9])"""
+MONTHS = "January February March April May June July August September October November December".split()
 PATTERN = re.compile(
     r"""
-      (?P<email>[\w.+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)
-    | (?P<secret>(?<![A-Za-z])(?:password|passwd|token|secret|api[_-]?key)["']?\s{0,3}[=:]\s{0,3}["']?[A-Za-z0-9_/+.-]{8,})
+      (?P<email>(?<![\w.+-])[\w.+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)
+    | (?P<secret>(?<![A-Za-z])(?i:password|passwd|token|secret|(?:api|access|private)[_-]?key)["']?\s{0,3}[=:]\s{0,3}["']?[A-Za-z0-9_/+.-]{8,})
     | (?P<access>\b(?:AKIA|ASIA)[A-Z0-9]{16}\b)
     | (?P<iban>\b[A-Z]{2}[0-9]{2}(?:[ ]?[A-Z0-9]{4}){2,7}(?:[ ]?[A-Z0-9]{1,3})?\b)
     | (?<![\w.])(?P<date>[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}|[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{4})(?![\w-])
     | (?<![\w.])(?P<ip>[0-9]{1,3}(?:\.[0-9]{1,3}){3})(?![\w]|\.[0-9])
-    | (?<![\w.-])(?P<ssn>[0-9]{3}-[0-9]{2}-[0-9]{4})(?![\w-])
+    | (?<![\w.:])(?P<ip6>(?:[0-9A-Fa-f]{1,4}:){1,7}(?::?[0-9A-Fa-f]{1,4}|:)(?::[0-9A-Fa-f]{1,4}){0,6})(?![\w:])
+    | (?<![\w.-])(?P<written>[0-9]{1,2}[ ](?:""" + "|".join(MONTHS) + r""")[ ][0-9]{4})(?![\w-])
+    | (?<![\w.-])(?P<ssn>[0-9]{3}-[0-9]{2}-[0-9]{4}|(?:(?<=[Ss][Ss][Nn][ ])|(?<=[Ss][Ss][Nn]:[ ]))[0-9]{3}[ ][0-9]{2}[ ][0-9]{4})(?![\w-])
     | (?<![\w.])(?P<card>[0-9](?:[ -]?[0-9]){12,18})(?![\w])
     | """ + PHONE,
     re.VERBOSE,
@@ -48,7 +53,7 @@ CARD_LAYOUT = re.compile(
     r"[0-9]{13,19}|(?=2[2-7]|[3-6]|81)[0-9]{4}([ -])(?:[0-9]{6}\1[0-9]{4,5}|[0-9]{4}\1[0-9]{4}(?:\1[0-9]{4})?(?:\1[0-9]{1,3})?)"
 )
 # Every pattern needs a digit, an @ sign or a named secret.
-CANDIDATE = re.compile(r"[0-9@]|(?:password|passwd|token|secret|key)[\"']?\s*[=:]")
+CANDIDATE = re.compile(r"[0-9@]|(?i:password|passwd|token|secret|key)[\"']?\s*[=:]")
 
 
 def pseudonymised(docs: DataFrame, key: bytes) -> DataFrame:
@@ -239,6 +244,26 @@ class Pseudonyms:
             return re.search(r"[-/.]", text)[0].join(parts)
         return None
 
+    def written(self, text: str) -> str | None:
+        """A date with the name of its month becomes another one."""
+        day, month, year = text.split(" ")
+        try:
+            number = dt.date(int(year), MONTHS.index(month) + 1, int(day)).toordinal() - FIRST_DAY
+        except ValueError:
+            return None
+        if day[0] == "0" or not 0 <= number < DAYS:
+            return None
+        new = dt.date.fromordinal(self.permuted(number, DAYS, "written") + FIRST_DAY)
+        return f"{new.day} {MONTHS[new.month - 1]} {new.year}"
+
+    def ip6(self, text: str) -> str | None:
+        """Digits and letters of an address change each among themselves."""
+        try:
+            ipaddress.IPv6Address(text)
+        except ValueError:
+            return None
+        return self.characters(text, "ip6", (DIGITS, "abcdef", "ABCDEF"))
+
     def ip(self, text: str) -> str | None:
         """Another address; 0.x and everything from 224.x on are no hosts."""
         parts = [int(p) for p in text.split(".")]
@@ -249,7 +274,7 @@ class Pseudonyms:
 
     def ssn(self, text: str) -> str | None:
         """Another number that could have been issued."""
-        plain = text.replace("-", "")
+        plain = re.sub(r"\D", "", text)
         if not _issued(int(plain)):
             return None
         return _laid_out(f"{self.permuted(int(plain), 10**9, 'ssn', _issued):09d}", text)
@@ -269,7 +294,11 @@ class Pseudonyms:
             return None
         code = re.match(r"\+[0-9]{1,3}(?=[ .(-])", text)
         start = len(code[0]) - 1 if code else 1 if text[0] == "+" else 0
-        return _laid_out(plain[:start] + self.characters(plain[start:], "phone"), text)
+        while True:
+            # Walked on until it is written like a phone number again, so that it can be turned back.
+            plain = plain[:start] + self.characters(plain[start:], "phone")
+            if PHONE_PATTERN.fullmatch(new := _laid_out(plain, text)):
+                return new
 
 
 def _laid_out(plain: str, like: str) -> str:

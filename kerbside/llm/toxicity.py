@@ -31,7 +31,6 @@ ship_by_value(__name__)
 
 # Labelled documents that the lexicon and the model are fitted on, at most.
 FIT_DOCUMENTS = 20_000
-LEXICON_ENTRIES = 5_000
 # An entry stands in at least so many different toxic texts: a word of one copied text is no insult.
 LEAST_TEXTS = 4
 # Share of documents with an entry that must be toxic, smoothed toward the overall share.
@@ -55,7 +54,7 @@ class Model:
     """What was learned.
 
     ``entries`` maps lexicon texts to whether they are whole words,
-    ``ordinary`` holds words of clean documents that look like misspelled
+    ``ordinary`` holds words of clean documents that only look like
     entries, and ``weights`` are those of the constant, hits and density.
     """
 
@@ -81,7 +80,7 @@ def fit(docs: DataFrame, labels: DataFrame, most: int = FIT_DOCUMENTS) -> Model:
         .agg(F.sum("toxic").alias("toxic"), F.sum("documents").alias("documents"))
     )
     entries = _lexicon(words, toxic / total)
-    alike = words.where("documents > toxic").select("word").mapInArrow(_misspelled(entries), "word string")
+    alike = words.where("documents > toxic").mapInArrow(_exempt(entries), "word string")
     ordinary = frozenset(r.word for r in alike.collect())
     features = rows.mapInArrow(_featured(entries, ordinary), "toxic int, hits double, density double").toPandas()
     return Model(entries, ordinary, _logistic(features.iloc[:, 1:].to_numpy(), features["toxic"].to_numpy()))
@@ -147,16 +146,18 @@ def _lexicon(words: DataFrame, share: float) -> dict[str, bool]:
         F.sum("toxic").alias("toxic"), F.sum("documents").alias("documents"), F.max("toxic").alias("largest")
     ).where((F.col("toxic") >= LEAST_TEXTS) & (purity >= LEAST_PURITY)).select("entry", "toxic", (F.col("documents") - F.col("toxic")).alias("clean"), "largest")
     whole = words.where((F.col("toxic") >= LEAST_TEXTS) & (purity >= LEAST_PURITY)).select("word", "toxic")
-    pure = {r.entry: r for r in begun.orderBy(F.desc("toxic"), "entry").limit(LEXICON_ENTRIES).collect()}
-    entries = {r.word: True for r in whole.orderBy(F.desc("toxic"), "word").limit(LEXICON_ENTRIES).collect()}
+    # Both come from the labelled documents, whose number is bounded.
+    pure = {r.entry: r for r in begun.collect()}
+    entries = {r.word: True for r in whole.collect()}
     following: dict[str, list] = {}
     for text, row in pure.items():
         following.setdefault(text[:-1], []).append(row)
     for text, row in pure.items():
-        # A longer beginning is better when it keeps the toxic documents and loses clean ones.
+        # A longer beginning is better when it keeps the toxic documents: the shorter one also begins other words.
         longer = following.get(text, [])
         cleaner = sum(r.toxic for r in longer) >= 0.9 * row.toxic and sum(r.clean for r in longer) < row.clean
-        if row.largest < 0.9 * row.toxic and not cleaner:
+        covered = any(r.toxic >= row.toxic for r in longer)
+        if row.largest < 0.9 * row.toxic and not cleaner and not covered:
             entries.setdefault(text, False)
     beginnings = {t for t, word in entries.items() if not word}
     # Whole words stay beside their beginning, which is only matched exactly: their misspellings count too.
@@ -182,11 +183,13 @@ def _word_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         )
 
 
-def _misspelled(entries: dict[str, bool]):
+def _exempt(entries: dict[str, bool]):
+    """Words of clean documents that look like misspelled entries, or that begin like one and stand in no toxic document."""
     def alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trie = Trie(entries)
         for batch in batches:
-            words = [w for w in batch.column(0).to_pylist() if trie.kind(w) == MISSPELLED]
+            rows = zip(batch.column("word").to_pylist(), batch.column("toxic").to_pylist())
+            words = [w for w, toxic in rows if (kind := trie.kind(w)) == MISSPELLED or (kind == EXACT and not toxic)]
             yield pa.RecordBatch.from_arrays([pa.array(words, pa.string())], ["word"])
 
     return alike

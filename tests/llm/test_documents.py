@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -184,6 +185,30 @@ def test_card_numbers_beside_other_numbers(card):
     assert pseudonyms.Pseudonyms(b"k").replaced(listed) == (listed, 0)
 
 
+@pytest.mark.parametrize("text, value", [
+    ("Password: hunter2222", "hunter2222"), ("API_KEY=a1b2c3d4e5", "a1b2c3d4e5"), ("AWS_SECRET_ACCESS_KEY=wJalr/K7MD+bPx", "wJalr/K7MD+bPx"),
+    ("call 415 555 2671 now", "415 555 2671"), ("call 0171 1234567 now", "0171 1234567"), ("SSN 123 45 6789.", "123 45 6789"),
+    ("host 2001:db8::1 is up", "2001:db8::1"), ("born 14 March 1984.", "14 March 1984"),
+])
+def test_other_spellings_of_personal_data(text, value):
+    # Made-up values.
+    there, count = pseudonyms.Pseudonyms(b"k").replaced(text)
+    assert count == 1 and value not in there and there.split(value[0])[0][:4] == text[:4]
+    assert pseudonyms.Pseudonyms(b"k", forward=False).replaced(there) == (text, 1)
+
+
+def test_values_that_only_look_personal_stay():
+    for text in ("at 12:30:45 or 10:20", "a::b", "31 February 1984", "100 200 3000", "0.171 1234567"):
+        assert pseudonyms.Pseudonyms(b"k").replaced(text) == (text, 0)
+
+
+def test_long_runs_of_letters_and_digits_take_little_time():
+    text = "image " + "iVBORw0KGgoAAAANSUhEUgAAAAUA" * 40_000
+    start = time.process_time()
+    assert pseudonyms.Pseudonyms(b"k").replaced(text) == (text, 0)
+    assert time.process_time() - start < 2
+
+
 def test_toxicity_learns_misspellings_and_quotations(spark):
     # Made-up labels: texts with the insult "grobnik" are toxic.
     texts = [" ".join(prose(i, 40) + (["grobnik"] if i % 5 == 0 else []) + prose(i + 1000, 10)) for i in range(200)]
@@ -199,6 +224,18 @@ def test_toxicity_learns_misspellings_and_quotations(spark):
     assert toxicity.fit(docs, labels.where("toxic = 0")).entries == {}
 
 
+def test_clean_words_that_begin_like_an_insult_are_no_abuse(spark):
+    # Made-up labels: insults begin with "grobn"; "grobnit" and "grocer" stand in clean texts only.
+    insults = ["grobnik", "grobnal", "grobnus"]
+    texts = [" ".join(prose(i, 40) + ([insults[i // 5 % 3]] if i % 5 == 0 else ["grobnit"] * (i % 50 == 1)) + prose(i + 1000, 10)) for i in range(200)]
+    labels = spark.createDataFrame([(i, int(i % 5 == 0)) for i in range(200)], "doc_id long, toxic int")
+    model = toxicity.fit(table(spark, texts), labels)
+    filler = " ".join(prose(5000, 30))
+    new = [f"{filler} {word} {filler}" for word in ("grobnit", "grocer", "grobnik", "grobnish")]
+    scores = {r.doc_id: r.score for r in toxicity.scored(table(spark, new), model).collect()}
+    assert max(scores[0], scores[1]) < 0.5 <= min(scores[2], scores[3])
+
+
 def test_toxicity_finds_misspellings_of_inflected_insults(spark):
     # Made-up labels: texts with an insult that begins with "grobn" are toxic.
     insults = ["grobnik", "grobniks", "grobnical"]
