@@ -8,6 +8,7 @@ storage, so a lost executor or a restart costs one stage at most.
 from __future__ import annotations
 
 import os
+import secrets
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,8 +33,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Personal data gives way to pseudonyms of the same format."""
-    return pseudonyms.pseudonymised(docs, pseudonyms.session_key(spark))
+    """Personal data gives way to pseudonyms of the same format.
+
+    Without a key in ``kerbside.pseudonym.key``, each run draws a secret one
+    and forgets it: equal values stay linked within the run, and nobody
+    can turn them back.
+    """
+    key = spark.conf.get("kerbside.pseudonym.key", None)
+    return pseudonyms.pseudonymised(docs, key.encode() if key else secrets.token_bytes(32))
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
