@@ -1,31 +1,42 @@
-"""Removal of runs of lines that repeat an earlier document, by winnowing.
+"""Removal of passages that repeat an earlier document, by winnowing.
 
-A line ends at a line break or at the end of a sentence, so a passage is
-found wherever it was pasted in. Every two neighbouring lines have a hash;
-the smallest hash of every three neighbours is a fingerprint, which two
-texts that share at least four lines in a row always have in common.
-Fingerprints are joined with their first occurrence, matches are extended
-both ways by the lines around them, and runs of enough words that repeat
-something earlier are deleted. The first occurrence of every run stays.
+A line here is any 16 words in a row, wherever the layout breaks them, so a
+passage is found wherever it was pasted in. Every line has a hash; the
+smallest hash of every 32 neighbours is a fingerprint, which two texts that
+share at least 47 words in a row always have in common. Fingerprints are
+joined with their first occurrence, matches are extended both ways word by
+word, and runs of enough words that repeat something earlier are deleted.
+The first occurrence of every run stays.
+
+In scripts that set no blanks between words, every character counts as one.
 
 All steps are DataFrame expressions.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.llm.scratch import saved
 
+# Both are powers of two: hashes and minima of long spans are put together from those of short ones.
+LINE_WORDS = 16
+WINDOW_LINES = 32
 # A fingerprint with more than this part of all places is joined by broadcast: there are
 # at most so many of them, and no task gets all places of one.
 HOT_PART = 1000
 # Shorter repeated runs, such as a stock phrase or a licence line, stay.
 RUN_WORDS = 30
-# A line keeps its break or the space after its full stop, so lines put together are the text.
-# The first part only spares the search a closer look at most places.
-LINE_END = r"(?<=[\n ])(?<=\n|[.!?] )"
+# Thai, Lao, Japanese and Chinese characters are words of their own.
+UNSPACED = r"\u0e00-\u0eff\u3000-\u30ff\u3400-\u9fff\uff00-\uff65\x{20000}-\x{3ffff}"
+# A word keeps the white space around it, so words put together are the text. Its first
+# alternative says nothing new, but reads plain letters several times faster.
+WORD = rf"\s*+(?:[!-~]++(?:[^\s{UNSPACED}]++)?|[^\s{UNSPACED}]++|[{UNSPACED}])\s*+"
+# The lowest bits of a ranked line hold its place in the text.
+PLACE_BITS = 28
 
 
 def without_repeated_lines(docs: DataFrame, run_words: int = RUN_WORDS) -> DataFrame:
@@ -35,23 +46,22 @@ def without_repeated_lines(docs: DataFrame, run_words: int = RUN_WORDS) -> DataF
     by a hash of the text; within a document, later repeats go too. Rows
     that are equal in both are one document and keep what it keeps. Null
     and empty texts stay as they are.
+
+    Words around a match are compared by one byte of their hashes, so once
+    in 256 times a run takes along the word beside it.
     """
-    runs = repeated_runs(docs)
-    found = runs.select(F.col("key").alias("__key"), F.col("runs").alias("__runs"))
+    found = repeated_runs(docs, run_words).select(F.col("key").alias("__key"), F.col("runs").alias("__runs"))
     # Repeats grow with the documents: merged at every size, so that no estimate broadcasts them.
     marked = docs.withColumn("__key", _document_key()).join(found.hint("merge"), "__key", "left")
-    lines = F.split("text", LINE_END)
-    long_runs = F.filter(
-        "__runs",
-        lambda r: F.size(F.split(F.trim(F.array_join(F.slice(F.col("__lines"), r["first"] + 1, r["last"] - r["first"] + 1), "")), r"\s+"))
-        >= run_words,
-    )
-    kept = F.filter(
-        "__lines", lambda line, i: ~F.exists(F.col("__long"), lambda r: (i >= r["first"]) & (i <= r["last"]))
-    )
-    cut = _once(_once(marked.where("__runs is not null"), "__lines", lines), "__long", long_runs)
-    cut = cut.withColumn("text", F.when(F.size("__long") > 0, F.array_join(kept, "")).otherwise(F.col("text")))
-    return marked.where("__runs is null").select(docs.columns).union(cut.select(docs.columns))
+    cut = _once(marked, "__words", F.when(F.col("__runs").isNotNull(), _words("text")))
+
+    def kept_before(run: Column, i: Column) -> Column:
+        start = F.coalesce(F.get("__runs", i - 1)["last"] + 1, F.lit(0))
+        return F.array_join(F.slice("__words", start + 1, run["first"] - start), "")
+
+    end = F.struct(F.size("__words").alias("first"), F.size("__words").alias("last"))
+    kept = F.array_join(F.transform(F.concat("__runs", F.array(end)), kept_before), "")
+    return cut.withColumn("text", F.when(F.col("__runs").isNull(), F.col("text")).otherwise(kept)).select(docs.columns)
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
@@ -61,69 +71,97 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     return cut.where(~(F.col(lost) & (F.trim("text") == ""))).drop(lost)
 
 
-def repeated_runs(docs: DataFrame) -> DataFrame:
-    """(key, runs) of documents with repeats: runs of line numbers (first, last) seen earlier."""
+def repeated_runs(docs: DataFrame, run_words: int = RUN_WORDS) -> DataFrame:
+    """(key, runs) of documents with repeats: runs of word numbers (first, last) seen earlier."""
     anchors = saved(_fingerprints(docs))
-    place = F.struct("doc_id", "key", "line")
-    first = saved(anchors.groupBy("mark").agg(
-        F.min(F.struct("doc_id", "key", "line", "before2", "before1", "after1", "after2")).alias("origin"),
-        F.count("*").alias("n"),
-    ).where("n > 1"))
-    hot = F.col("n") * HOT_PART > anchors.count()
-    often = F.broadcast(first.where(hot).select("mark", "origin"))
-    others = anchors.join(often, "mark", "left_anti").join(first.where(~hot).select("mark", "origin").hint("merge"), "mark")
-    met = anchors.join(often, "mark").unionByName(others).where(~place.eqNullSafe(F.struct("origin.doc_id", "origin.key", "origin.line")))
-    same = {side: F.coalesce(F.col(side) == F.col(f"origin.{side}"), F.lit(False)) for side in ("before1", "before2", "after1", "after2")}
-    back = F.when(same["before1"] & same["before2"], 2).when(same["before1"], 1).otherwise(0)
-    ahead = F.when(same["after1"] & same["after2"], 2).when(same["after1"], 1).otherwise(0)
-    spans = met.select("key", F.struct((F.col("line") - back).alias("first"), (F.col("line") + 1 + ahead).alias("last")).alias("span"))
-    return spans.groupBy("key").agg(_merged(F.array_sort(F.collect_set("span"))).alias("runs"))
+    place = F.struct("doc_id", "key", "word")
+    marks = anchors.groupBy("mark").agg(F.min(place).alias("origin"), F.count("*").alias("n")).where("n > 1")
+    marks = saved(marks.select("mark", "origin", (F.col("n") * HOT_PART > anchors.count()).alias("hot")))
+    repeated = saved(_met(anchors, marks).withColumn("is_origin", place.eqNullSafe(F.col("origin"))).drop("origin"))
+    origins = repeated.where("is_origin").groupBy("mark", "hot").agg(
+        F.first("before").alias("origin_before"), F.first("after").alias("origin_after")
+    )
+    met = _met(repeated.where("not is_origin").drop("hot"), origins)
+    first = F.col("word") - _shared("before", "origin_before")
+    last = F.col("word") + (LINE_WORDS - 1) + _shared("after", "origin_after")
+    spans = met.select("key", F.struct(first.alias("first"), last.alias("last")).alias("span"))
+    runs = spans.groupBy("key").agg(_merged(F.array_sort(F.collect_set("span"))).alias("runs"))
+    long_runs = F.filter("runs", lambda run: run["last"] - run["first"] + 1 >= run_words)
+    return _once(runs, "runs", long_runs).where(F.size("runs") > 0)
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents without the runs of lines they repeat from earlier ones."""
+    """All documents without the runs of words they repeat from earlier ones."""
     return without_repeated_lines(spark.read.parquet(f"{data_dir}/documents.parquet"))
 
 
+def _met(anchors: DataFrame, marks: DataFrame) -> DataFrame:
+    """``anchors`` with the columns of their mark; those of hot marks stay where they are."""
+    hot = F.broadcast(marks.where("hot"))
+    others = anchors.join(F.broadcast(marks.where("hot").select("mark")), "mark", "left_anti")
+    return anchors.join(hot, "mark").unionByName(others.join(marks.where("not hot").hint("merge"), "mark"))
+
+
+def _shared(one: str, other: str) -> Column:
+    """How many elements two arrays share from their start on."""
+    same = F.zip_with(one, other, lambda a, b: F.coalesce(a == b, F.lit(False)))
+    differs = F.array_position(same, False).cast("int")
+    return F.when(differs == 0, F.size(one)).otherwise(differs - 1)
+
+
 def _once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """``rows`` with a column that is computed once per row.
 
     The one-row generator keeps the optimizer from copying ``value`` into
-    lambda functions, which would compute it again for every line.
+    lambda functions, which would compute it again for every word.
     """
     return rows.select(*[c for c in rows.columns if c != name], F.explode(F.array(value)).alias(name))
 
 
+def _words(text: str) -> Column:
+    return F.regexp_extract_all(text, F.lit(WORD), F.lit(0))
+
+
 def _document_key() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
 def _fingerprints(docs: DataFrame) -> DataFrame:
-    """Selected line pairs: hash, place, and hashes of the two lines on either side."""
-    lines = F.transform(F.split("text", LINE_END), lambda line: F.hash(F.trim(line, F.lit(" \r\n"))))
-    named = docs.where("text <> ''").select(F.col("doc_id").cast("long").alias("doc_id"), _document_key().alias("key"), "text")
-    hashed = _once(named, "lines", lines).select("doc_id", "key", "lines")
-    pairs = F.transform("lines", lambda line, i: F.xxhash64(line, F.get("lines", i + 1)))
-    paired = _once(hashed.where(F.size("lines") > 1), "pairs", F.slice(pairs, F.lit(1), F.size("lines") - 1))
-
-    def smallest_of_three(mark: Column, i: Column) -> Column:
-        near = {d: F.get("pairs", i + d) for d in (-2, -1, 1, 2)}
-        windows = [(-2, -1), (-1, 1), (1, 2)]
-        lowest = [mark <= F.least(near[a], near[b]) for a, b in windows]
-        return F.coalesce(lowest[0] | lowest[1] | lowest[2], F.lit(True))
-
-    chosen = F.filter(
-        F.transform("pairs", lambda mark, i: F.when(smallest_of_three(mark, i), F.struct(mark.alias("mark"), i.alias("line")))),
-        lambda anchor: anchor.isNotNull(),
-    )
-    at = F.col("anchor.line")
-    return paired.select("doc_id", "key", "lines", F.explode(chosen).alias("anchor")).select(
-        "anchor.mark", "doc_id", "key", "anchor.line",
-        F.get("lines", at - 2).alias("before2"), F.get("lines", at - 1).alias("before1"),
-        F.get("lines", at + 2).alias("after1"), F.get("lines", at + 3).alias("after2"),
+    """Selected lines: hash, place, and a byte for each word on either side, nearest first."""
+    words = F.transform(_words("text"), lambda word: F.hash(F.trim(word, F.lit(" \t\r\n\f\v"))))
+    rows = docs.where("text <> ''").select(F.col("doc_id").cast("long").alias("doc_id"), _document_key().alias("key"), "text")
+    rows = _once(rows, "words", words).drop("text").where(F.size("words") >= LINE_WORDS)
+    lines = _over_spans(rows.withColumn("lines", F.col("words")), "lines", LINE_WORDS, F.xxhash64)
+    lines = _once(lines, "lines", F.slice("lines", F.lit(1), F.size("lines") - (LINE_WORDS - 1)))
+    ranked = F.transform("lines", lambda line, i: F.shiftleft(line, PLACE_BITS).bitwiseOR(i.cast("long")))
+    rows = _over_spans(_once(lines, "lowest", ranked), "lowest", WINDOW_LINES, F.least)
+    # A text with fewer lines than a window is one window.
+    windows = F.greatest(F.size("lowest") - (WINDOW_LINES - 1), F.lit(1))
+    lowest = F.array_distinct(F.slice("lowest", F.lit(1), windows))
+    places = F.transform(lowest, lambda rank: rank.bitwiseAND((1 << PLACE_BITS) - 1).cast("int"))
+    # With its first and last line, a copied text is found up to its ends, whatever passages it quotes.
+    places = F.array_distinct(F.concat(places, F.array(F.lit(0), F.size("lines") - 1)))
+    rows = _once(rows, "bytes", F.transform("words", lambda word: (word.bitwiseAND(255) - 128).cast("byte")))
+    chosen = rows.select("doc_id", "key", "lines", "bytes", F.explode(places).alias("word"))
+    reach = F.least("word", F.lit(WINDOW_LINES))
+    return chosen.select(
+        F.get("lines", F.col("word")).alias("mark"), "doc_id", "key", "word",
+        F.reverse(F.slice("bytes", F.col("word") - reach + 1, reach)).alias("before"),
+        F.slice("bytes", F.col("word") + LINE_WORDS + 1, F.lit(WINDOW_LINES)).alias("after"),
     )
 
 
+def _over_spans(rows: DataFrame, name: str, width: int, combine: Callable[..., Column]) -> DataFrame:
+    """``rows`` with each element of an array combined with the ``width - 1`` behind it."""
+    span = 1
+    while span < width:
+        parts = min(4, width // span)
+        ahead = [span * part for part in range(1, parts)]
+        rows = _once(rows, name, F.transform(name, lambda x, i: combine(x, *[F.get(name, i + n) for n in ahead])))
+        span *= parts
+    return rows
+
+
 def _merged(spans: Column) -> Column:
     """Sorted spans joined where they touch or overlap."""
     empty = F.array().cast("array<struct<first:int,last:int>>")

@@ -91,6 +91,21 @@ def test_signature_agreement_estimates_weighted_similarity():
     assert abs((found[0] == found[1]).mean() - np.minimum(a, b).sum() / np.maximum(a, b).sum()) < 0.04
 
 
+def words_left(texts: list[str], run_words: int) -> list[str]:
+    """Brute force: every word goes that is part of ``run_words`` words in a row which stand earlier."""
+    seen, left = set(), []
+    for text in texts:
+        words = text.split()
+        gone = set()
+        for i in range(len(words) - run_words + 1):
+            run = tuple(words[i : i + run_words])
+            if run in seen:
+                gone.update(range(i, i + run_words))
+            seen.add(run)
+        left.append(" ".join(w for i, w in enumerate(words) if i not in gone))
+    return left
+
+
 def test_repeated_passage_is_cut_wherever_it_was_pasted(spark):
     passage = sentences(1, 7)
     texts = [
@@ -102,13 +117,41 @@ def test_repeated_passage_is_cut_wherever_it_was_pasted(spark):
     got = {r.doc_id: r.text for r in line_dedup.without_repeated_lines(docs).collect()}
     assert [got[i] for i in (0, 2, 3, 4, 6, 7)] == [texts[i] for i in (0, 2, 3, 4, 6, 7)]
     assert got[5] == ""
-    # What stays of the pasted passage is the sentence that another text runs into.
-    assert len(got[1].split()) <= 12 + 12 + 10 and all(w in got[1] for w in prose(4, 12) + prose(5, 12))
+    assert got[1].split() == prose(4, 12) + prose(5, 12)
     left = {r.doc_id for r in line_dedup.without_repeats(docs).collect()}
     assert left == {0, 1, 2, 3, 4, 6, 7}
     assert line_dedup.without_repeated_lines(table(spark, [])).count() == 0
 
 
+def test_cut_texts_equal_brute_force(spark):
+    """Passages of one to four sentences, pasted mid-line between texts of their own."""
+    rng = random.Random(3)
+    shapes = [(1, 80), (2, 40), (3, 30), (4, 25), (1, 51), (1, 20)]
+    passages = []
+    for n in range(24):
+        count, length = shapes[n % len(shapes)]
+        words = prose(100 + n, count * length)
+        passages.append(" ".join(" ".join(words[i : i + length]) + "." for i in range(0, len(words), length)))
+    texts = []
+    for n in range(72):
+        parts = [" ".join(prose(1000 + 3 * n + k, rng.randint(0, 90))) for k in range(3)]
+        texts.append(f"{parts[0]} {passages[n % 24]}\n{parts[1]}  {passages[rng.randrange(24)]} {parts[2]}")
+    texts.append("word " * 5_000)
+    got = {r.doc_id: r.text for r in line_dedup.without_repeated_lines(table(spark, texts)).collect()}
+    left = words_left(texts[:-1], 47)
+    # A run may take along the word beside it, once in 256 times.
+    close = [i for i, text in enumerate(left) if 0 <= len(text.split()) - len(got[i].split()) <= 1]
+    assert len(close) == len(left) and sum(got[i].split() == text.split() for i, text in enumerate(left)) >= 70
+    assert set(got[72].split()) == {"word"} and len(got[72].split()) < 47
+
+
+def test_repeats_are_cut_in_scripts_without_blanks(spark):
+    rng = random.Random(5)
+    passage, *others = ["".join(chr(rng.randint(0x4E00, 0x9FA0)) + "\u3002" * (i % 12 == 11) for i in range(n)) for n in (144, 60, 70, 80)]
+    got = {r.doc_id: r.text for r in line_dedup.without_repeated_lines(table(spark, [others[0] + passage, others[1] + passage + others[2]])).collect()}
+    assert got == {0: others[0] + passage, 1: others[1] + others[2]}
+
+
 def test_pieces_and_counts_equal_the_library(spark, sf0001):
     path = os.path.join(VOCABULARY, "piece_bpe_32k.model")
     library = sentencepiece.SentencePieceProcessor(model_file=path)
