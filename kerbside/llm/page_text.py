@@ -143,7 +143,11 @@ class Page:
                 breaks = False
             at = tag.end()
             name = (tag[2] or "").lower()
-            if not name or (name in INLINE and name != "br"):
+            if not name:
+                continue
+            if name in INLINE:
+                if name not in EMPTY:
+                    current = self._inline(current, name, tag)
                 continue
             breaks = True
             if name in EMPTY:
@@ -151,6 +155,9 @@ class Page:
             if tag[1]:
                 current = self._closed(current, name, tag.start(), tag.end())
                 continue
+            while name in ENDS_ITSELF and current is not None and current.tag in INLINE:
+                current.end = tag.start()
+                current = current.parent
             if name in ENDS_ITSELF and current is not None and current.tag == name:
                 current = self._closed(current, name, tag.start(), tag.start())
             current = Element(name, tag.start(), tag.end(), current, tag[3])
@@ -165,6 +172,24 @@ class Page:
         for element in self.elements:
             element.unwanted = element.by_tag or element.by_name > 0 or (element.parent is not None and element.parent.unwanted)
 
+    def _inline(self, current: Element | None, name: str, tag: re.Match) -> Element | None:
+        """The element open after an inline tag.
+
+        Inline tags are part of the block around them, but for those called a word for boilerplate,
+        such as an advert or a share link, and what has the same tag inside these.
+        """
+        above = current
+        while above is not None and above.tag in INLINE and above.tag != name:
+            above = above.parent
+        inside = above is not None and above.tag == name
+        if tag[1]:
+            return self._closed(current, name, tag.start(), tag.end()) if inside else current
+        if not inside and _named_boilerplate(name, tag[3], False) < CALLED_SO:
+            return current
+        element = Element(name, tag.start(), tag.end(), current, tag[3])
+        self.elements.append(element)
+        return element
+
     def _keep_article(self) -> None:
         """Forget the names of elements that are or hold the page's article.
 

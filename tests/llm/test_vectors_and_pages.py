@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from kerbside.llm import page_text, top_k, vector_dedup
@@ -101,3 +102,13 @@ def test_names_alone_do_not_remove_the_article():
         (f'<article>{prose}</article><article class="related-post"><p>Another</p></article>', text),
     ]:
         assert page_text.Page(page).text() == wanted, page
+
+
+@pytest.mark.parametrize("inside, text", [
+    ('<p>One.</p><a class="share">Share this</a><span class="advert">Buy now</span><p>Two.</p>', "One. Two."),
+    ('<p>One <span class="ad">Buy <span>now</span> here</span><span>more</span> word.</p>', "One more word."),
+    ('<p>One <a class="share">Share<p>Two <b>bold</b>.</p>', "One Two bold."),
+    ('<p>O<em class="lead">n</em>e <a class="share-price" href="#">price</a>.</p></span>', "One price."),
+])
+def test_inline_adverts_and_share_links_are_left_out(inside, text):
+    assert page_text.Page(f"<body><article><h1>Title</h1>{inside}</article></body>").text() == f"Title {text}"
