@@ -49,6 +49,9 @@ def without_repeated_lines(docs: DataFrame, run_words: int = RUN_WORDS) -> DataF
 
     Words around a match are compared by one byte of their hashes, so once
     in 256 times a run takes along the word beside it.
+    A fingerprint is compared with its first place only: of a repeated run
+    that begins or ends with words known from a third text, up to 31 words
+    beyond these can stay.
     """
     found = repeated_runs(docs, run_words).select(F.col("key").alias("__key"), F.col("runs").alias("__runs"))
     # Repeats grow with the documents: merged at every size, so that no estimate broadcasts them.
