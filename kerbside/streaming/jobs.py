@@ -1,6 +1,6 @@
 """Streaming jobs over the report table, each callable as ``job(spark, data_dir)``.
 
-The report table is read as a stream one file per micro-batch, run to the
+The report table is read as a stream in large micro-batches, run to the
 end of the available input, and the written table is returned. Given the
 folder of an existing warehouse, a job resumes from its checkpoint there:
 only files that came in since are read. Without one it starts anew.

@@ -90,3 +90,14 @@ def test_stream_reads_a_file_and_a_folder_alike(spark, sf0001):
     parts = jobs.streaming_report_dedup(spark, folder)
     assert one.count() == parts.count() > 0
     assert one.select("RecordId").exceptAll(parts.select("RecordId")).isEmpty()
+
+
+def test_backlog_of_files_is_one_batch(spark, sf0001):
+    from kerbside.streaming import jobs
+
+    raw = spark.read.parquet(os.path.join(sf0001, "bus_positions.parquet"))
+    folder, warehouse = tempfile.mkdtemp(prefix="kerbside-parts-"), tempfile.mkdtemp(prefix="kerbside-wh-")
+    raw.repartition(4).write.parquet(os.path.join(folder, "bus_positions.parquet"))
+    jobs.streaming_delay_load(spark, folder, warehouse)
+    offsets = os.path.join(warehouse, "_checkpoints", "int_bus_delays", "offsets")
+    assert [name for name in os.listdir(offsets) if name.isdigit()] == ["0"]
