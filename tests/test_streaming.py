@@ -101,3 +101,20 @@ def test_backlog_of_files_is_one_batch(spark, sf0001):
     jobs.streaming_delay_load(spark, folder, warehouse)
     offsets = os.path.join(warehouse, "_checkpoints", "int_bus_delays", "offsets")
     assert [name for name in os.listdir(offsets) if name.isdigit()] == ["0"]
+
+
+def _batches_of_backlog(spark, data_dir, job, table):
+    raw = spark.read.parquet(os.path.join(data_dir, "bus_positions.parquet"))
+    folder, warehouse = tempfile.mkdtemp(prefix="kerbside-parts-"), tempfile.mkdtemp(prefix="kerbside-wh-")
+    raw.repartition(4).write.parquet(os.path.join(folder, "bus_positions.parquet"))
+    for name in ("temperature", "humidity", "weather_description"):
+        os.symlink(os.path.join(data_dir, f"{name}.parquet"), os.path.join(folder, f"{name}.parquet"))
+    job(spark, folder, warehouse)
+    offsets = os.path.join(warehouse, "_checkpoints", table, "offsets")
+    return {name: open(os.path.join(offsets, name)).read() for name in os.listdir(offsets) if name.isdigit()}
+
+
+def test_vehicle_state_is_updated_once_per_backlog(spark, sf0001):
+    from kerbside.streaming import jobs
+
+    assert len(_batches_of_backlog(spark, sf0001, jobs.latest_vehicle_state, "vehicle_state")) == 1
