@@ -118,3 +118,13 @@ def test_vehicle_state_is_updated_once_per_backlog(spark, sf0001):
     from kerbside.streaming import jobs
 
     assert len(_batches_of_backlog(spark, sf0001, jobs.latest_vehicle_state, "vehicle_state")) == 1
+
+
+def test_seen_record_ids_are_kept_outside_the_heap(spark, sf0001):
+    from kerbside.streaming import jobs
+
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key, None)
+    batches = _batches_of_backlog(spark, sf0001, jobs.streaming_report_dedup, "report_ids")
+    assert len(batches) == 1 and "RocksDBStateStoreProvider" in batches["0"]
+    assert spark.conf.get(key, None) == before
