@@ -128,3 +128,9 @@ def test_seen_record_ids_are_kept_outside_the_heap(spark, sf0001):
     batches = _batches_of_backlog(spark, sf0001, jobs.streaming_report_dedup, "report_ids")
     assert len(batches) == 1 and "RocksDBStateStoreProvider" in batches["0"]
     assert spark.conf.get(key, None) == before
+
+
+def test_enrichment_broadcasts_its_tables_once_per_backlog(spark, sf0001):
+    from kerbside.streaming import jobs
+
+    assert len(_batches_of_backlog(spark, sf0001, jobs.streaming_delay_enrichment, "bus_delays")) == 1
