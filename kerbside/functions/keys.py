@@ -20,3 +20,13 @@ def surrogate_key(*cols) -> Column:
     """
     parts = [F.coalesce(as_col(c).cast("string"), F.lit(NULL_SENTINEL)) for c in cols]
     return F.md5(F.concat_ws("-", *parts))
+
+
+def row_hash(*cols) -> Column:
+    """A 64-bit number that stands for the values together, NULLs included.
+
+    Rows of one key are told apart by it without carrying all their columns.
+    """
+    values = [as_col(c) for c in cols]
+    # The hash skips NULLs, so it also gets where they are.
+    return F.xxhash64(F.lit(0), *values, *[v.isNull() for v in values])

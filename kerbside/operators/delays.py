@@ -29,7 +29,8 @@ def at_stop(stg: DataFrame, status: str = AT_STOP) -> DataFrame:
 
 
 def int_bus_delays(
-    stg: DataFrame, basis: str = "expected", status: str = AT_STOP, extra: list[str] | None = None
+    stg: DataFrame, basis: str = "expected", status: str = AT_STOP, extra: list[str] | None = None,
+    columns: list[str] | None = None,
 ) -> DataFrame:
     """Delay facts over staged reports.
 
@@ -38,6 +39,8 @@ def int_bus_delays(
     (negative is early); with ``basis="recorded"`` it is measured from the
     recorded report time instead. ``DayOfWeek`` follows the recorded date,
     Sunday 1 to Saturday 7. Every report counts, repeats included.
+    ``columns`` are the delay columns to return (default: all); the staged
+    reports need only hold what these are made of.
     """
     if basis == "expected":
         start = F.col("ExpectedArrivalDateTime")
@@ -48,19 +51,11 @@ def int_bus_delays(
     rows = at_stop(stg, status).where(
         F.col("ExpectedArrivalDateTime").isNotNull() & F.col("ScheduledArrivalDateTime").isNotNull()
     )
-    return rows.select(
-        "RecordId",
-        "RecordDateTime",
-        times.day_of_week("RecordDateTime").alias("DayOfWeek"),
-        "BusLineId",
-        "BusLineName",
-        "BusLineDirection",
-        "BusLineOrigin",
-        "BusLineDestination",
-        "BusStopId",
-        times.seconds_between("ScheduledArrivalDateTime", start).alias("DelaySeconds"),
-        *(extra or []),
-    )
+    made = {
+        "DayOfWeek": times.day_of_week("RecordDateTime").alias("DayOfWeek"),
+        "DelaySeconds": times.seconds_between("ScheduledArrivalDateTime", start).alias("DelaySeconds"),
+    }
+    return rows.select(*[made.get(c, c) for c in columns or DELAY_COLUMNS], *(extra or []))
 
 
 def high_water_mark(delays: DataFrame) -> DataFrame:

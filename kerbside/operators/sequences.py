@@ -1,12 +1,10 @@
-"""Ordered-sequence building blocks: previous row and sessions, in bounded windows.
-
-A window partitioned only by a vehicle or a stop grows with the length of
-history, so one partition could hold years of reports in one task. Here
-every window is partitioned by the key *and* a coarse bucket of the order
-(the calendar day). The previous row of a bucket's first row is taken from
-the last row of the key's latest earlier bucket, found over one
-row-per-bucket summary. Results equal an unbounded window over the key,
-while each window partition holds at most one key's rows of one day.
+"""Ordered-sequence building blocks: previous row and sessions of a key.
+
+Both use one window over the key's rows, in one order. Rows that are already
+dealt out by the key (or by part of it) are therefore shuffled no more and
+sorted once. A key's rows are sorted in one task, on disk where they do not
+fit its memory, so keys should be things that report one by one, such as a
+vehicle or a stop.
 """
 
 from __future__ import annotations
@@ -22,23 +20,10 @@ def with_previous(
 
     Rows are ordered by ``order`` within ``keys``; ``bucket`` must be a
     column that never decreases along that order (such as the date of the
-    first order column). A key's first row gets NULLs.
+    first order column) and is sorted first. A key's first row gets NULLs.
     """
-    w = Window.partitionBy(*keys, bucket).orderBy(*order)
-    out = df.withColumn("_rn", F.row_number().over(w))
-    for c in carry:
-        out = out.withColumn(f"_lag_{c}", F.lag(c).over(w))
-
-    order_key = F.struct(*[F.col(c) for c in order])
-    last = df.groupBy(*keys, bucket).agg(F.max_by(F.struct(*carry), order_key).alias("_last"))
-    wb = Window.partitionBy(*keys).orderBy(bucket)
-    last = last.select(*keys, bucket, F.lag("_last").over(wb).alias("_carry"))
-
-    out = out.join(last, [*keys, bucket], "left")
-    first = F.col("_rn") == 1
-    for c in carry:
-        out = out.withColumn(f"_prev_{c}", F.when(first, F.col("_carry")[c]).otherwise(F.col(f"_lag_{c}")))
-    return out.drop("_rn", "_carry", *[f"_lag_{c}" for c in carry])
+    w = Window.partitionBy(*keys).orderBy(bucket, *order)
+    return df.withColumns({f"_prev_{c}": F.lag(c).over(w) for c in carry})
 
 
 def number_sessions(
@@ -47,17 +32,9 @@ def number_sessions(
     """Add ``_session``: 1-based session number within ``keys``, in ``order``.
 
     ``new_session`` is a boolean per row (usually built from ``_prev_*``
-    columns) that is true where a new session starts. Numbers continue
-    across buckets: a bucket's count starts from the number of sessions
-    started in the key's earlier buckets.
+    columns) that is true where a new session starts. ``bucket`` is as in
+    :func:`with_previous`.
     """
+    w = Window.partitionBy(*keys).orderBy(bucket, *order).rowsBetween(Window.unboundedPreceding, 0)
     flagged = df.withColumn("_new", F.when(new_session, 1).otherwise(0))
-    w = Window.partitionBy(*keys, bucket).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    flagged = flagged.withColumn("_local", F.sum("_new").over(w))
-    per_bucket = flagged.groupBy(*keys, bucket).agg(F.sum("_new").alias("_starts"))
-    wb = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
-    per_bucket = per_bucket.select(
-        *keys, bucket, F.coalesce(F.sum("_starts").over(wb), F.lit(0)).alias("_offset")
-    )
-    out = flagged.join(per_bucket, [*keys, bucket], "left")
-    return out.withColumn("_session", F.col("_offset") + F.col("_local")).drop("_new", "_local", "_offset")
+    return flagged.withColumn("_session", F.sum("_new").over(w)).drop("_new")

@@ -2,8 +2,8 @@
 
 A visit is a run of at-stop reports of one vehicle at one stop whose
 successive report times are at most ``gap`` apart; a waiting bus reports
-several times in one visit. All sequences are built with the bounded
-windows of :mod:`kerbside.operators.sequences`.
+several times in one visit. Reports are dealt out by vehicle once, with only
+the columns that are needed; visits and trips follow without another shuffle.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions import times
+from kerbside.functions.keys import row_hash
 from kerbside.operators.sequences import number_sessions, with_previous
 
 VISIT_GAP_S = 600
@@ -22,11 +23,27 @@ def _gap_s(prev: str, cur: str):
     return times.seconds_between(prev, cur)
 
 
-def visit_reports(delays_with_vehicle: DataFrame, gap_s: int = VISIT_GAP_S) -> DataFrame:
-    """Delay rows with a vehicle, exact repeats once, numbered into visits (``_session``)."""
-    rows = delays_with_vehicle.where(
-        F.col("vehicle_ref").isNotNull() & F.col("RecordDateTime").isNotNull()
-    ).distinct()
+def _by_vehicle(reports: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Reports with a vehicle and a time, exact repeats once, dealt out by vehicle.
+
+    With ``columns``, only these are kept. The others still tell repeats from
+    different reports, as one number (``_others``).
+    """
+    rows = reports.where(F.col("vehicle_ref").isNotNull() & F.col("RecordDateTime").isNotNull())
+    if columns is not None:
+        others = [c for c in reports.columns if c not in columns]
+        rows = rows.select(*columns, row_hash(*others).alias("_others"))
+    return rows.repartition("vehicle_ref").distinct()
+
+
+def visit_reports(
+    delays_with_vehicle: DataFrame, gap_s: int = VISIT_GAP_S, columns: list[str] | None = None
+) -> DataFrame:
+    """Delay rows with a vehicle, exact repeats once, numbered into visits (``_session``).
+
+    ``columns``: those to keep (default: all).
+    """
+    rows = _by_vehicle(delays_with_vehicle, columns)
     rows = rows.withColumn("_day", F.to_date("RecordDateTime"))
     keys, order = ["vehicle_ref", "BusStopId"], ["RecordDateTime"]
     rows = with_previous(rows, keys, order, ["RecordDateTime"], "_day")
@@ -39,7 +56,8 @@ def visits(delays_with_vehicle: DataFrame, gap_s: int = VISIT_GAP_S, first_value
 
     ``first_values`` are columns whose value at the first report is kept.
     """
-    rows = visit_reports(delays_with_vehicle, gap_s)
+    columns = ["vehicle_ref", "BusStopId", "BusLineId", "RecordDateTime", "DelaySeconds", *first_values]
+    rows = visit_reports(delays_with_vehicle, gap_s, columns)
     first = F.struct(F.col("RecordDateTime"), F.col("DelaySeconds"))
     return rows.groupBy("vehicle_ref", "BusStopId", "BusLineId", "_session").agg(
         F.min("RecordDateTime").alias("ArrivalDateTime"),
@@ -95,15 +113,18 @@ def bunching_events(headways: DataFrame, threshold_s: int = 60) -> DataFrame:
     )
 
 
-def trip_reports(stg_with_vehicle: DataFrame, gap_s: int = TRIP_GAP_S) -> DataFrame:
+def trip_reports(
+    stg_with_vehicle: DataFrame, gap_s: int = TRIP_GAP_S, columns: list[str] | None = None
+) -> DataFrame:
     """Staged reports with a vehicle, exact repeats once, numbered into trips (``_session``).
 
     A trip starts at a vehicle's first report, after a gap over ``gap_s``,
-    or when the line changes.
+    or when the line changes. ``columns`` are those to keep besides vehicle,
+    time and line (default: all).
     """
-    rows = stg_with_vehicle.where(
-        F.col("vehicle_ref").isNotNull() & F.col("RecordDateTime").isNotNull()
-    ).distinct()
+    if columns is not None:
+        columns = ["vehicle_ref", "RecordDateTime", "BusLineId", *columns]
+    rows = _by_vehicle(stg_with_vehicle, columns)
     rows = rows.withColumn("_day", F.to_date("RecordDateTime"))
     keys, order = ["vehicle_ref"], ["RecordDateTime", "BusLineId"]
     rows = with_previous(rows, keys, order, ["RecordDateTime", "BusLineId"], "_day")
@@ -117,7 +138,7 @@ def trip_reports(stg_with_vehicle: DataFrame, gap_s: int = TRIP_GAP_S) -> DataFr
 
 def vehicle_trips(stg_with_vehicle: DataFrame, gap_s: int = TRIP_GAP_S) -> DataFrame:
     """One row per trip: first and last report time, line, reports and distinct stops."""
-    rows = trip_reports(stg_with_vehicle, gap_s)
+    rows = trip_reports(stg_with_vehicle, gap_s, ["BusStopId"])
     # A trip never changes line, so the line is part of the trip's key.
     return rows.groupBy("vehicle_ref", "_session", "BusLineId").agg(
         F.min("RecordDateTime").alias("TripStart"),

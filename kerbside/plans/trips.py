@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.operators import delays, lines, predictions, visits
 from kerbside.plans import model
-from kerbside.plans.warehouse import materialize
 
 
 def delays_with_vehicle(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +44,8 @@ def vehicle_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stop_order_along_line(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order of stops along each line from trip sequences, with each stop's mean delay."""
-    trip_rows = materialize(visits.trip_reports(model.staged_reports(spark, data_dir, extra=["vehicle_ref"])))
+    stg = model.staged_reports(spark, data_dir, extra=["vehicle_ref"])
+    trip_rows = visits.trip_reports(stg, columns=["BusStopId", "BusStopName", "BusStatus"])
     return lines.stop_order_along_line(trip_rows, model.delay_rows(spark, data_dir))
 
 
@@ -56,8 +56,12 @@ def delay_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_running_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running times between successive stops of vehicle trips, by hour of day."""
-    trip_rows = visits.trip_reports(model.staged_reports(spark, data_dir, extra=["vehicle_ref"])).withColumnRenamed("_session", "_trip")
-    rows = delays.int_bus_delays(trip_rows, extra=["vehicle_ref", "_trip"])
+    stg = model.staged_reports(spark, data_dir, extra=["vehicle_ref"])
+    times_and_stop = ["BusStopId", "BusStatus", "ExpectedArrivalDateTime", "ScheduledArrivalDateTime"]
+    trip_rows = visits.trip_reports(stg, columns=times_and_stop).withColumnRenamed("_session", "_trip")
+    rows = delays.int_bus_delays(
+        trip_rows, extra=["vehicle_ref", "_trip"], columns=["RecordDateTime", "BusLineId", "BusStopId", "DelaySeconds"]
+    )
     return lines.segment_running_times(visits.visits(rows, first_values=("_trip",)))
 
 
