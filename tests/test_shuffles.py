@@ -17,6 +17,7 @@ def _plan(df, capsys) -> str:
     trips.segment_running_times,
     trips.stop_delay_profile,
     trips.stop_order_along_line,
+    trips.vehicle_trips,
 ])
 def test_reports_are_dealt_out_by_vehicle_once(spark, sf0001, capsys, job):
     assert _plan(job(spark, sf0001), capsys).count("Exchange hashpartitioning(vehicle_ref") == 1
