@@ -11,6 +11,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbside.functions.keys import row_hash
 from kerbside.operators import cleaning, reports, stops, weather
 from kerbside.plans import model
 from kerbside.plans.warehouse import materialize
@@ -33,11 +34,14 @@ def bus_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_record_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record ids held by more than one staged row, with copies and distinct rows.
 
-    Identical rows are grouped first (partially, map-side), so the second
-    aggregation sees one row per distinct staged row.
+    Rows are dealt out by record id once, each as its id and one number that
+    tells different rows of an id apart.
     """
     stg = model.staged_reports(spark, data_dir)
-    per_row = stg.groupBy(*stg.columns).agg(F.count(F.lit(1)).alias("_n"))
+    # Line and stop ids follow from the other columns.
+    others = [c for c in stg.columns if c not in ("RecordId", "BusLineId", "BusStopId")]
+    rows = stg.select("RecordId", row_hash(*others).alias("_row")).repartition("RecordId")
+    per_row = rows.groupBy("RecordId", "_row").agg(F.count(F.lit(1)).alias("_n"))
     out = per_row.groupBy("RecordId").agg(
         F.sum("_n").cast("bigint").alias("copies"), F.count(F.lit(1)).alias("distinct_rows")
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from kerbside.plans import trips
+from kerbside.plans import analytics, trips
 
 
 def _plan(df, capsys) -> str:
@@ -21,3 +21,7 @@ def _plan(df, capsys) -> str:
 ])
 def test_reports_are_dealt_out_by_vehicle_once(spark, sf0001, capsys, job):
     assert _plan(job(spark, sf0001), capsys).count("Exchange hashpartitioning(vehicle_ref") == 1
+
+
+def test_duplicate_audit_shuffles_ids_once(spark, sf0001, capsys):
+    assert _plan(analytics.duplicate_record_audit(spark, sf0001), capsys).count("Exchange") == 1
