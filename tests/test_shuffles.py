@@ -18,6 +18,7 @@ def _plan(df, capsys) -> str:
     trips.stop_delay_profile,
     trips.stop_order_along_line,
     trips.vehicle_trips,
+    trips.bunching_events,
 ])
 def test_reports_are_dealt_out_by_vehicle_once(spark, sf0001, capsys, job):
     assert _plan(job(spark, sf0001), capsys).count("Exchange hashpartitioning(vehicle_ref") == 1
