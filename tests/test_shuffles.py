@@ -19,6 +19,7 @@ def _plan(df, capsys) -> str:
     trips.stop_order_along_line,
     trips.vehicle_trips,
     trips.bunching_events,
+    trips.stop_headways,
 ])
 def test_reports_are_dealt_out_by_vehicle_once(spark, sf0001, capsys, job):
     assert _plan(job(spark, sf0001), capsys).count("Exchange hashpartitioning(vehicle_ref") == 1
