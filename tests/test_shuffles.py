@@ -20,6 +20,7 @@ def _plan(df, capsys) -> str:
     trips.vehicle_trips,
     trips.bunching_events,
     trips.stop_headways,
+    trips.delay_propagation,
 ])
 def test_reports_are_dealt_out_by_vehicle_once(spark, sf0001, capsys, job):
     assert _plan(job(spark, sf0001), capsys).count("Exchange hashpartitioning(vehicle_ref") == 1
