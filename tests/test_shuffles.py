@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
+from kerbside.operators import cleaning
 from kerbside.plans import analytics, trips
 
 
@@ -28,3 +31,9 @@ def test_reports_are_dealt_out_by_vehicle_once(spark, sf0001, capsys, job):
 
 def test_duplicate_audit_shuffles_ids_once(spark, sf0001, capsys):
     assert _plan(analytics.duplicate_record_audit(spark, sf0001), capsys).count("Exchange") == 1
+
+
+def test_quality_report_shuffles_no_texts(spark, sf0001, capsys):
+    raw = spark.read.parquet(os.path.join(sf0001, "bus_positions.parquet"))
+    exchanges = [line for line in _plan(cleaning.quality_report(raw), capsys).splitlines() if "Exchange hashpartitioning" in line]
+    assert len(exchanges) == 1 and "recorded_at_time" not in exchanges[0]
