@@ -7,7 +7,7 @@ import os
 import pytest
 
 from kerbside.operators import cleaning
-from kerbside.plans import analytics, trips
+from kerbside.plans import analytics, loads, trips
 
 
 def _plan(df, capsys) -> str:
@@ -37,3 +37,14 @@ def test_quality_report_shuffles_no_texts(spark, sf0001, capsys):
     raw = spark.read.parquet(os.path.join(sf0001, "bus_positions.parquet"))
     exchanges = [line for line in _plan(cleaning.quality_report(raw), capsys).splitlines() if "Exchange hashpartitioning" in line]
     assert len(exchanges) == 1 and "recorded_at_time" not in exchanges[0]
+
+
+def test_merge_writes_nothing_but_the_table(spark, sf0001, tmp_path):
+    def kept():
+        folder = spark.sparkContext.getCheckpointDir().removeprefix("file:")
+        return sum(len(files) for _, _, files in os.walk(folder))
+
+    before = kept()
+    merged = loads.merge_bus_records(spark, sf0001, str(tmp_path / "warehouse"))
+    assert merged.count() == merged.select("RecordId").distinct().count() > 0
+    assert kept() == before
