@@ -76,13 +76,17 @@ def repair_scheduled_time(df: DataFrame, tolerance: float = 12.0) -> DataFrame:
     )
 
 
+# Parts that the rows of one input split are dealt out to.
+PARTS_PER_SPLIT = 16
+
+
 def dedupe_reports(df: DataFrame) -> DataFrame:
     """One copy of each exactly repeated row (all columns, NULLs equal).
 
-    ``distinct`` aggregates partially before its shuffle, so a chunk that
-    was loaded many times collapses map-side.
+    Rows are dealt out by their values before they are compared, to more parts
+    where there is more input, so what one task holds does not grow with it.
     """
-    return df.distinct()
+    return df.repartition(PARTS_PER_SPLIT * df.rdd.getNumPartitions(), *df.columns).distinct()
 
 
 # ---------------------------------------------------------------- quality checks

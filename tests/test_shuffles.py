@@ -33,6 +33,13 @@ def test_duplicate_audit_shuffles_ids_once(spark, sf0001, capsys):
     assert _plan(analytics.duplicate_record_audit(spark, sf0001), capsys).count("Exchange") == 1
 
 
+def test_dedupe_deals_more_input_out_to_more_parts(spark):
+    rows = spark.createDataFrame([("a", None), ("a", None), (None, "a"), ("b", "a")], "x string, y string")
+    assert sorted(map(str, cleaning.dedupe_reports(rows).collect())) == sorted(map(str, rows.distinct().collect()))
+    few, many = (cleaning.dedupe_reports(rows.repartition(n)).rdd.getNumPartitions() for n in (2, 20))
+    assert many == 10 * few
+
+
 def test_quality_report_shuffles_no_texts(spark, sf0001, capsys):
     raw = spark.read.parquet(os.path.join(sf0001, "bus_positions.parquet"))
     exchanges = [line for line in _plan(cleaning.quality_report(raw), capsys).splitlines() if "Exchange hashpartitioning" in line]
