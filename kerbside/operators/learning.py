@@ -15,6 +15,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerbside.operators.joins import broadcast_if_small
+
 REFERENCE_WEATHER = "sky is clear"
 
 
@@ -61,6 +63,11 @@ def weather_regression(fact: DataFrame, reference: str = REFERENCE_WEATHER) -> t
 CATEGORICAL = ["Weather", "_dow", "_hour"]
 NUMERIC = ["_line_rate", "_stop_rate", "_line_hour_rate"]
 
+# Columns of the fact that the models and their rates are made of.
+FACT_COLUMNS = [
+    "RecordDateTime", "DayOfWeek", "BusLineId", "BusStopId", "DelaySeconds", "Weather", "Humidity", "Temperature"
+]
+
 # Weight (in reports) of the line rate when a stop's own rate is smoothed toward it.
 SMOOTHING = 20.0
 
@@ -104,12 +111,16 @@ def target_rates(train: DataFrame, target) -> dict[str, DataFrame]:
 
 
 def with_rates(df: DataFrame, rates: dict[str, DataFrame]) -> DataFrame:
-    """Attach the training rates; unseen lines, stops or hours fall back to the line or overall rate."""
+    """Attach the training rates; unseen lines, stops or hours fall back to the line or overall rate.
+
+    Rates are one row per line, stop or line and hour: they are broadcast after
+    a check of their size, so the many passes of a fit do not shuffle reports.
+    """
     overall = rates["overall"].first()[0] or 0.0
     out = df.withColumn("_h", F.hour("RecordDateTime"))
     out = out.join(F.broadcast(rates["line"]), "BusLineId", "left")
-    out = out.join(rates["stop"], ["BusLineId", "BusStopId"], "left")
-    out = out.join(rates["line_hour"], ["BusLineId", "_h"], "left")
+    out = out.join(broadcast_if_small(rates["stop"]), ["BusLineId", "BusStopId"], "left")
+    out = out.join(broadcast_if_small(rates["line_hour"]), ["BusLineId", "_h"], "left")
     line_rate = F.coalesce(F.col("_line_rate"), F.lit(overall))
     return out.withColumns(
         {

@@ -28,8 +28,9 @@ def weather_impact_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _prepared(spark, data_dir, target):
-    fact = materialize(model.fact_rows(spark, data_dir))
-    train, test = _split(fact)
+    train, test = _split(model.fact_rows(spark, data_dir).select("RecordId", *learning.FACT_COLUMNS))
+    # Fitting reads the training rows many times, scoring reads the others once.
+    train = materialize(train.drop("RecordId"))
     means = train.agg(F.avg("Temperature"), F.avg("Humidity")).first()
     fill = {"temp_fill": float(means[0] or 0.0), "hum_fill": float(means[1] or 0.0)}
     rates = {k: materialize(v) for k, v in learning.target_rates(train, target).items()}

@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
-from kerbside.operators import cleaning
+from kerbside.operators import cleaning, learning
 from kerbside.plans import analytics, loads, trips
 
 
@@ -46,6 +47,15 @@ def test_quality_report_shuffles_no_texts(spark, sf0001, capsys):
     assert len(exchanges) == 1 and "recorded_at_time" not in exchanges[0]
 
 
+def test_rates_are_joined_without_a_shuffle_of_reports(spark, capsys):
+    fact = spark.range(40).select(
+        (F.col("id") % 3).cast("string").alias("BusLineId"), (F.col("id") % 7).cast("string").alias("BusStopId"),
+        F.lit("2028-01-01 08:00:00").cast("timestamp_ntz").alias("RecordDateTime"), F.col("id").alias("DelaySeconds"),
+    )
+    rates = {k: v.localCheckpoint() for k, v in learning.target_rates(fact, F.col("DelaySeconds")).items()}
+    assert "SortMergeJoin" not in _plan(learning.with_rates(fact, rates), capsys)
+
+
 def test_merge_writes_nothing_but_the_table(spark, sf0001, tmp_path):
     def kept():
         folder = spark.sparkContext.getCheckpointDir().removeprefix("file:")
