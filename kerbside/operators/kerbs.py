@@ -136,6 +136,10 @@ def kerb_components(stops: DataFrame, materialize, radius_m: float = 25.0) -> Da
 
 MIN_WEIGHT_DISTANCE_M = 1e-3
 
+# Points pull an estimate with force 1 each. Where what is left of it is at most this
+# part of their number, the summed distance is within 0.001% of the smallest.
+SETTLED_PULL = 5e-6
+
 # Groups with at most this many points are solved inside one task.
 LOCAL_MAX_POINTS = 200_000
 
@@ -143,18 +147,51 @@ LOCAL_MAX_POINTS = 200_000
 _EARTH_RADIUS_M = float(geo.EARTH_RADIUS_M)
 
 
-def _weiszfeld(vectors: np.ndarray, start: np.ndarray, tolerance_m: float, max_rounds: int) -> np.ndarray:
+def _distances(vectors: np.ndarray, at: np.ndarray) -> tuple[float, list[np.ndarray]]:
+    """Summed distance of the points from ``at``, and where to look for a smaller one, best guess first.
+
+    There is nowhere to look where the pull of the points shows that the sum is smallest.
+    """
+    along = vectors @ at
+    flat = vectors - along[:, None] * at
+    sine = np.sqrt((flat * flat).sum(axis=1))
+    dist = np.arctan2(sine, along) * _EARTH_RADIUS_M
+    away = dist > MIN_WEIGHT_DISTANCE_M
+    weight, towards = 1.0 / dist[away], flat[away] / sine[away, None]
+    pull = towards.sum(axis=0)
+    force, held = np.linalg.norm(pull), len(vectors) - len(weight)
+    if force <= held + SETTLED_PULL * len(vectors):
+        return dist.sum(), []
+    pull *= 1 - held / force
+    total = weight.sum()
+    bend = total * (np.eye(3) + np.outer(at, at)) - (towards * weight[:, None]).T @ towards
+    newton = np.linalg.lstsq(bend, pull, rcond=1e-9)[0]
+    steps = [at + step / _EARTH_RADIUS_M for step in (newton, newton / 8, pull / total)]
+    return dist.sum(), [vectors[dist.argmin()], *[x / np.linalg.norm(x) for x in steps]]
+
+
+def _local_median(vectors: np.ndarray, start: np.ndarray, tolerance_m: float, max_rounds: int) -> np.ndarray:
+    """The median of one group: the nearest point, Newton's step or Weiszfeld's, whichever first lowers the sum.
+
+    Weiszfeld's steps alone take very many rounds where the median is one of a few points.
+    """
     est = start / np.linalg.norm(start)
+    total, ahead = _distances(vectors, est)
+    tried = set()
     for _ in range(max_rounds):
-        dot = vectors @ est
-        cross = np.linalg.norm(np.cross(vectors, est), axis=1)
-        dist = np.arctan2(cross, dot) * _EARTH_RADIUS_M
-        w = 1.0 / np.maximum(dist, MIN_WEIGHT_DISTANCE_M)
-        nxt = (w[:, None] * vectors).sum(axis=0)
-        nxt = nxt / np.linalg.norm(nxt)
+        for i, nxt in enumerate(ahead):
+            if i == 0:
+                if nxt.tobytes() in tried:
+                    continue
+                tried.add(nxt.tobytes())
+            smaller, beyond = _distances(vectors, nxt)
+            if smaller < total:
+                break
+        else:
+            return est
         moved = np.linalg.norm(nxt - est) * _EARTH_RADIUS_M
-        est = nxt
-        if moved < tolerance_m:
+        est, total, ahead = nxt, smaller, beyond
+        if i and moved < tolerance_m:
             return est
     raise RuntimeError(f"a median still moves after {max_rounds} rounds")
 
@@ -163,7 +200,7 @@ def _local_median_fn(keys: list[str], tolerance_m: float, max_rounds: int):
     def solve(pdf: pd.DataFrame) -> pd.DataFrame:
         vectors = pdf[["px", "py", "pz"]].to_numpy(dtype=float)
         start = pdf[["ex", "ey", "ez"]].iloc[0].to_numpy(dtype=float)
-        est = _weiszfeld(vectors, start, tolerance_m, max_rounds)
+        est = _local_median(vectors, start, tolerance_m, max_rounds)
         row = {k: [pdf[k].iloc[0]] for k in keys}
         row.update({"ex": [est[0]], "ey": [est[1]], "ez": [est[2]]})
         return pd.DataFrame(row)

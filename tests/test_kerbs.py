@@ -92,3 +92,12 @@ def test_geometric_median_both_paths(spark):
             assert cost((found["lon"], found["lat"])) <= best * (1 + 1e-4)
         assert _dist((local[k]["lon"], local[k]["lat"]), (spread[k]["lon"], spread[k]["lat"])) < 0.5
     assert np.isfinite(local["A"]["lon"])
+
+
+def test_median_of_few_points_settles():
+    # Made-up positions almost on one line, where Weiszfeld's steps alone need over 100,000 rounds.
+    lon, lat = np.radians([(0.0, 0.0), (0.1, 0.001), (0.3, 0.0), (0.02, 0.0001)]).T
+    points = np.c_[np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)]
+    found = kerbs._local_median(points, points.sum(axis=0), tolerance_m=0.01, max_rounds=100)
+    distances = [sum(np.linalg.norm(p - q) for q in points) for p in (found, *points)]
+    assert distances[0] <= min(distances[1:]) * (1 + 1e-5)
