@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +25,8 @@ from kerbside.llm.vocabulary import SPACE, Pieces
 ship_by_value(__name__)
 
 # Characters of new words matched at once, and words whose ids are remembered.
-BATCH_CHARS = 1_500_000
-REMEMBERED_WORDS = 500_000
+BATCH_CHARS = 400_000
+REMEMBERED_WORDS = 400_000
 
 
 def encoded(docs: DataFrame, model_path: str) -> DataFrame:
@@ -101,7 +102,7 @@ class _Fits(dict):
         self.pieces, self.names = pieces, names
 
     def __missing__(self, key: int) -> bool:
-        value = self[key] = self.pieces.side_by_side(self.names[key >> 32], self.names[key & 0xFFFFFFFF])
+        value = self[key] = self.pieces.stay_apart(self.names[key >> 32], self.names[key & 0xFFFFFFFF])
         return value
 
 
@@ -124,7 +125,7 @@ class Encoder:
             self.known.clear()
         words = [self.pieces.words(t) for t in texts]
         pending, chars = [], 0
-        for word in {w for ws in words for w in ws if w not in self.known}:
+        for word in set().union(*words).difference(self.known):
             pending.append(word)
             chars += len(word)
             if chars >= BATCH_CHARS:
@@ -143,7 +144,7 @@ class Encoder:
         found = high - low
         piece = np.repeat(np.arange(len(found)), found)
         start = suffixes[np.arange(found.sum()) - np.repeat(np.cumsum(found) - found, found) + np.repeat(low, found)]
-        sizes = np.array([len(w) for w in words])
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
         begins = np.cumsum(sizes + 1) - sizes - 1
         last, length = self._relaxed(codes, begins, sizes, start, piece)
 
@@ -156,8 +157,9 @@ class Encoder:
             at, begin = at[more], begin[more]
         at = np.flatnonzero(ends)
         spelled = list(map(self.numbers.spelled.__getitem__, last[at].tolist()))
-        ids = np.array([i for one in spelled for i in one], np.int32).tobytes()
-        upto = np.concatenate([[0], np.cumsum([4 * len(one) for one in spelled])])
+        counts = np.fromiter(map(len, spelled), np.int64, len(spelled))
+        ids = np.fromiter(chain.from_iterable(spelled), np.int32, counts.sum()).tobytes()
+        upto = np.concatenate([[0], 4 * np.cumsum(counts)])
         bounds = upto[np.searchsorted(at, np.append(begins, len(codes)), side="right")].tolist()
         for word, first, after in zip(words, bounds, bounds[1:]):
             self.known[word] = ids[first:after]

@@ -49,18 +49,19 @@ class Pieces:
         return [self.bytes[b] for b in name.encode("utf-8", "replace")] if self.bytes else [self.unknown]
 
     def side_by_side(self, left: str, right: str) -> bool:
+        """What :meth:`stay_apart` says, remembered for every two pieces that were asked for."""
+        known = self._joins.get((left, right))
+        if known is None:
+            known = self._joins[left, right] = self.stay_apart(left, right)
+        return known
+
+    def stay_apart(self, left: str, right: str) -> bool:
         """Whether byte-pair merging of ``left + right`` ends with exactly these two pieces.
 
         A byte-pair segmentation is the right one when this holds for every
         two neighbours. The merges inside both pieces are replayed in order
         of score; they stay apart unless a merge across them comes first.
         """
-        known = self._joins.get((left, right))
-        if known is None:
-            known = self._joins[left, right] = self._stay_apart(left, right)
-        return known
-
-    def _stay_apart(self, left: str, right: str) -> bool:
         left_scores, _, ends = self._run(left)
         right_scores, starts, _ = self._run(right)
         i = j = 0

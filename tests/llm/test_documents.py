@@ -6,6 +6,7 @@ import os
 import random
 import re
 import time
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -152,6 +153,17 @@ def test_repeats_are_cut_in_scripts_without_blanks(spark):
     assert got == {0: others[0] + passage, 1: others[1] + others[2]}
 
 
+def test_encoder_matches_new_words_in_small_parts():
+    with open(os.path.join(VOCABULARY, "piece_bpe_32k.model"), "rb") as file:
+        encoder = pieces.Encoder(pieces.Pieces(file.read()))
+    text = " ".join(prose(8, 120_000))
+    tracemalloc.start()
+    encoder.encode([text])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 90 * len(text)
+
+
 def test_pieces_and_counts_equal_the_library(spark, sf0001):
     path = os.path.join(VOCABULARY, "piece_bpe_32k.model")
     library = sentencepiece.SentencePieceProcessor(model_file=path)
