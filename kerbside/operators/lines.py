@@ -52,8 +52,8 @@ def delay_propagation(visit_rows: DataFrame, gap_s: int = TRIP_GAP_S) -> DataFra
     and at most ``gap_s`` apart, form (earlier delay, later delay) pairs.
     Per line: the number of pairs, the least-squares slope of the later
     delay on the earlier one (1 means delays carry over in full), their
-    correlation and the mean change in delay from one stop to the next.
-    All are aggregates of sums, computed in one pass.
+    correlation (NULL where either delay never changes) and the mean change
+    in delay from one stop to the next. All are aggregates of sums, computed in one pass.
     """
     v = visit_rows.withColumn("_day", F.to_date("ArrivalDateTime"))
     carry = ["ArrivalDateTime", "BusLineId", "BusStopId", "DelaySeconds"]
@@ -73,14 +73,15 @@ def delay_propagation(visit_rows: DataFrame, gap_s: int = TRIP_GAP_S) -> DataFra
         F.count(F.lit(1)).alias("Pairs"),
         F.covar_pop("x", "y").alias("_cov"),
         F.var_pop("x").alias("_varx"),
-        F.corr("x", "y").alias("Correlation"),
+        F.var_pop("y").alias("_vary"),
         F.avg(F.col("y") - F.col("x")).alias("MeanDelayChange"),
     )
+    spread = F.sqrt("_varx") * F.sqrt("_vary")
     return out.select(
         "BusLineId",
         "Pairs",
         F.when(F.col("_varx") > 0, F.col("_cov") / F.col("_varx")).alias("CarryOver"),
-        "Correlation",
+        F.when(spread > 0, F.col("_cov") / spread).alias("Correlation"),
         "MeanDelayChange",
     )
 

@@ -42,3 +42,11 @@ def test_delay_propagation_slope(spark):
     out = lines.delay_propagation(v).first()
     # Each next stop adds exactly 60 s to the previous stop's delay.
     assert out["Pairs"] == 8 and abs(out["CarryOver"] - 1.0) < 1e-9 and abs(out["MeanDelayChange"] - 60.0) < 1e-9
+
+
+def test_propagation_of_delays_that_never_change(spark):
+    rows = [("V", f"2028-01-01 08:0{i}:00", "L", f"S{i}", 60) for i in range(4)]
+    visits = spark.createDataFrame(rows, "vehicle_ref string, t string, BusLineId string, BusStopId string, DelaySeconds long")
+    visits = visits.selectExpr("*", "cast(t as timestamp_ntz) ArrivalDateTime")
+    (row,) = lines.delay_propagation(visits).collect()
+    assert (row.Pairs, row.CarryOver, row.Correlation, row.MeanDelayChange) == (3, None, None, 0.0)
