@@ -11,12 +11,16 @@ sequence of a group does not matter.
 
 from __future__ import annotations
 
+import json
 import os
+import re
+import struct
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,8 +34,11 @@ SEQUENCE_TOKENS = 4096
 END_TOKEN = 1
 GROUP_PIECES = 20_000
 REMEMBERED_WORDS = 500_000
-# Separators that Python splits at but the tokenizer does not.
-NOT_SPACE = frozenset("\x1c\x1d\x1e\x1f")
+# Tokenizer settings under which plain words can be split before the tokenizer sees them.
+LOWER_CASED = {"type": "Sequence", "normalizers": [
+    {"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"},
+]}
+BYTES = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
@@ -100,10 +107,13 @@ def tokenized(docs: DataFrame, tokenizer_path: str, tokens: int = SEQUENCE_TOKEN
 
 
 class WordIds:
-    """Token ids of texts as little-endian bytes; each word between spaces is encoded once.
+    """Token ids of texts as little-endian bytes; each word between blanks is encoded once.
 
     Tokens of this kind of vocabulary never span white space, so a text's
-    ids are those of its words.
+    ids are those of its words. Most words are plain: ASCII and western
+    European letters and marks. Where the tokenizer lower-cases text and
+    splits it by a pattern, plain words are split here, which is several
+    times faster, and the tokenizer encodes each distinct part of them once.
     """
 
     def __init__(self, tokenizer: str):
@@ -112,41 +122,82 @@ class WordIds:
 
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.known: dict[str, bytes] = {}
+        self.known_parts: dict[str, bytes] = {}
+        added = self.tokenizer.get_added_tokens_decoder()
         # A special token that is cut out of a text before anything else can stand between words.
         self.divider = next((
-            (number, token.content) for number, token in self.tokenizer.get_added_tokens_decoder().items()
+            (number, token.content) for number, token in added.items()
             if not (token.normalized or token.lstrip or token.rstrip or token.single_word)
             and token.content[0] not in token.content[1:]
         ), None)
+        rules = json.loads(tokenizer)
+        splitter = rules["pre_tokenizer"]
+        self.split = self.parts = None
+        if rules["normalizer"] == LOWER_CASED and splitter and splitter.get("pretokenizers", [])[1:] == [BYTES]:
+            first = splitter["pretokenizers"][0]
+            if first == {"type": "Split", "pattern": first.get("pattern"), "behavior": "Removed", "invert": True}:
+                pattern = first["pattern"].get("Regex", "").replace(r"\p{L}", "a-zß-öø-ÿ").replace(r"\p{N}", "0-9")
+                # Added tokens are looked for in whole words, so words with the first character of one are not plain.
+                starts = re.escape("".join({token.content[0] for token in added.values()}))
+                other = f"(?![{starts}])" if starts else ""
+                if pattern and r"\p" not in pattern:
+                    self.split = re.compile(pattern).findall
+                    self.plain = re.compile(f"(?:{other}[!-~À-ÖØ-öø-ÿ])+").fullmatch
+                    self.parts = Tokenizer.from_str(json.dumps(rules | {"normalizer": None, "pre_tokenizer": BYTES}))
 
     def of_each(self, texts: pa.Array) -> Iterator[bytes]:
         """Ids of every text (null: none), a thousand texts at a time."""
         for start in range(0, len(texts), 1000):
-            part = [t.as_py() or "" for t in texts.slice(start, 1000)]
-            words = [t.split() if NOT_SPACE.isdisjoint(t) else None for t in part]
+            words = pc.ascii_split_whitespace(texts.slice(start, 1000).fill_null(""))
+            places = words.flatten().dictionary_encode()
+            distinct = places.dictionary.to_numpy(zero_copy_only=False).tolist()
             if len(self.known) > REMEMBERED_WORDS:
                 self.known.clear()
-            new = list(set().union(*filter(None, words)) - self.known.keys())
-            for first in range(0, len(new), 1000):
-                some = new[first : first + 1000]
-                self.known.update(zip(some, self._encoded_words(some)))
-            for text, own in zip(part, words):
-                yield self._encoded([text])[0] if own is None else b"".join(map(self.known.__getitem__, own))
-
-    def _encoded_words(self, words: list[str]) -> list[bytes]:
+                self.known_parts.clear()
+            self._learn([word for word in distinct if word not in self.known])
+            ids = [self.known[word] for word in distinct]
+            sizes = np.array([len(x) // 4 for x in ids], np.int64)
+            which = places.indices.to_numpy()
+            lengths = sizes[which]
+            ends = np.r_[0, np.cumsum(lengths)]
+            # Where each word's ids begin among those of the distinct words, less where they go.
+            shift = (np.cumsum(sizes) - sizes)[which] - ends[:-1]
+            found = np.frombuffer(b"".join(ids), "<u4")[np.arange(ends[-1]) + np.repeat(shift, lengths)]
+            bounds = ends[np.r_[0, np.cumsum(words.value_lengths().to_numpy())]].tolist()
+            for first, last in zip(bounds, bounds[1:]):
+                yield found[first:last].tobytes()
+
+    def _learn(self, words: list[str]) -> None:
+        plain = [word for word in words if self.plain(word)] if self.split else []
+        parts = [self.split(word.lower()) for word in plain]
+        new = list(set().union(*parts) - self.known_parts.keys())
+        # ASCII characters stand for their own bytes, so the model takes them as they are.
+        for part in filter(str.isascii, new):
+            ids = [token.id for token in self.parts.model.tokenize(part)]
+            self.known_parts[part] = struct.pack(f"<{len(ids)}I", *ids)
+        self._remember(self.known_parts, [part for part in new if not part.isascii()], self.parts)
+        self.known.update((word, b"".join([self.known_parts[x] for x in own])) for word, own in zip(plain, parts))
+        self._remember(self.known, [word for word in words if word not in self.known], self.tokenizer)
+
+    def _remember(self, known: dict[str, bytes], new: list[str], tokenizer) -> None:
+        for first in range(0, len(new), 1000):
+            some = new[first : first + 1000]
+            known.update(zip(some, self._encoded_words(some, tokenizer)))
+
+    def _encoded_words(self, words: list[str], tokenizer=None) -> list[bytes]:
         """Ids of each word, from one text with all of them: a call per word costs twice the time."""
         if self.divider:
             number, text = self.divider
-            ids = np.frombuffer(self._encoded([text.join(words)])[0], "<u4")
+            ids = np.frombuffer(self._encoded([text.join(words)], tokenizer)[0], "<u4")
             ends = np.flatnonzero(ids == number)
             # Words that hold the divider themselves give more cuts; then each is encoded alone.
             if len(ends) == len(words) - 1:
                 starts = np.r_[0, ends + 1].tolist()
                 return [ids[a:b].tobytes() for a, b in zip(starts, [*ends.tolist(), len(ids)])]
-        return self._encoded(words)
+        return self._encoded(words, tokenizer)
 
-    def _encoded(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+    def _encoded(self, texts: list[str], tokenizer=None) -> list[bytes]:
+        found = (tokenizer or self.tokenizer).encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, "<u4").tobytes() for x in found]
 
 

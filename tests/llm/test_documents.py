@@ -11,6 +11,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
@@ -191,6 +192,23 @@ def test_words_encoded_together_have_the_ids_they_have_alone():
         assert words._encoded_words(some) == words._encoded(some)
 
 
+def test_words_that_differ_in_case_and_marks_are_encoded_once():
+    path = os.path.join(VOCABULARY, "word_bpe_49k.json")
+    with open(path, encoding="utf-8") as file:
+        words = packing.WordIds(file.read())
+    rng = random.Random(11)
+    # Made-up texts of letters, marks and blanks that tokenizers treat in special ways.
+    odd = "abzAZ09'''strevmld<|>&_-.,!  \t\n\r\x0b\x0c\x1c\x1f\x7f\x85\xa0éÉßÄ×÷µªº²İΣςŁǅ\u0301\u0308日ก\u200b😀ẞŉ"
+    texts = ["".join(rng.choice(odd) for _ in range(rng.randint(0, 40))) for _ in range(3000)]
+    texts += ["DON'T we'LL", "a<|endoftext|>b <|ENDOFTEXT|>", "", None]
+    library = Tokenizer.from_file(path)
+    expected = [np.array(library.encode(t or "", add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+    assert list(words.of_each(pa.array(texts))) == expected
+    words.known_parts.clear()
+    list(words.of_each(pa.array(["Omnibus, omnibus. (OMNIBUS) omnibus\nÉté été"])))
+    assert set(words.known_parts) == {"omnibus", ",", ".", "(", ")", "été"}
+
+
 def test_packing_keeps_every_token_and_limit(spark):
     path = os.path.join(VOCABULARY, "word_bpe_49k.json")
     texts = [None, "", "<|endoftext|> it's x\x1cy", *(" ".join(prose(i, 7 * i + 1)) for i in range(60)), " ".join(prose(99, 900))]
