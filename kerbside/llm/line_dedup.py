@@ -15,14 +15,14 @@ All steps are DataFrame expressions.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.llm.scratch import saved
 
-# Both are powers of two: hashes and minima of long spans are put together from those of short ones.
 LINE_WORDS = 16
 WINDOW_LINES = 32
 # A fingerprint with more than this part of all places is joined by broadcast: there are
@@ -32,9 +32,10 @@ HOT_PART = 1000
 RUN_WORDS = 30
 # Thai, Lao, Japanese and Chinese characters are words of their own.
 UNSPACED = r"\u0e00-\u0eff\u3000-\u30ff\u3400-\u9fff\uff00-\uff65\x{20000}-\x{3ffff}"
-# A word keeps the white space around it, so words put together are the text. Its first
-# alternative says nothing new, but reads plain letters several times faster.
-WORD = rf"\s*+(?:[!-~]++(?:[^\s{UNSPACED}]++)?|[^\s{UNSPACED}]++|[{UNSPACED}])\s*+"
+# The first alternative says nothing new, but reads plain letters several times faster.
+BARE_WORD = rf"[!-~]++(?:[^\s{UNSPACED}]++)?|[^\s{UNSPACED}]++|[{UNSPACED}]"
+# With the white space around them, words put together are the text.
+WORD = rf"\s*+(?:{BARE_WORD})\s*+"
 # The lowest bits of a ranked line hold its place in the text.
 PLACE_BITS = 28
 
@@ -56,7 +57,7 @@ def without_repeated_lines(docs: DataFrame, run_words: int = RUN_WORDS) -> DataF
     found = repeated_runs(docs, run_words).select(F.col("key").alias("__key"), F.col("runs").alias("__runs"))
     # Repeats grow with the documents: merged at every size, so that no estimate broadcasts them.
     marked = docs.withColumn("__key", _document_key()).join(found.hint("merge"), "__key", "left")
-    cut = _once(marked, "__words", F.when(F.col("__runs").isNotNull(), _words("text")))
+    cut = _once(marked, "__words", F.when(F.col("__runs").isNotNull(), F.regexp_extract_all("text", F.lit(WORD), F.lit(0))))
 
     def kept_before(run: Column, i: Column) -> Column:
         start = F.coalesce(F.get("__runs", i - 1)["last"] + 1, F.lit(0))
@@ -85,8 +86,9 @@ def repeated_runs(docs: DataFrame, run_words: int = RUN_WORDS) -> DataFrame:
         F.first("before").alias("origin_before"), F.first("after").alias("origin_after")
     )
     met = _met(repeated.where("not is_origin").drop("hot"), origins)
-    first = F.col("word") - _shared("before", "origin_before")
-    last = F.col("word") + (LINE_WORDS - 1) + _shared("after", "origin_after")
+    met = _with_shared(_with_shared(met, "before", "origin_before"), "after", "origin_after")
+    first = F.col("word") - F.col("shared_before")
+    last = F.col("word") + (LINE_WORDS - 1) + F.col("shared_after")
     spans = met.select("key", F.struct(first.alias("first"), last.alias("last")).alias("span"))
     runs = spans.groupBy("key").agg(_merged(F.array_sort(F.collect_set("span"))).alias("runs"))
     long_runs = F.filter("runs", lambda run: run["last"] - run["first"] + 1 >= run_words)
@@ -105,11 +107,15 @@ def _met(anchors: DataFrame, marks: DataFrame) -> DataFrame:
     return anchors.join(hot, "mark").unionByName(others.join(marks.where("not hot").hint("merge"), "mark"))
 
 
-def _shared(one: str, other: str) -> Column:
-    """How many elements two arrays share from their start on."""
-    same = F.zip_with(one, other, lambda a, b: F.coalesce(a == b, F.lit(False)))
-    differs = F.array_position(same, False).cast("int")
-    return F.when(differs == 0, F.size(one)).otherwise(differs - 1)
+def _with_shared(rows: DataFrame, one: str, other: str) -> DataFrame:
+    """``rows`` with the number of bytes, up to 32, that two binaries share from their start on."""
+    name = f"shared_{one}"
+    rows = rows.withColumn(name, F.lit(0))
+    for part in (16, 8, 4, 2, 1, 1):
+        more = F.substring(one, F.col(name) + 1, F.lit(part))
+        same = (more == F.substring(other, F.col(name) + 1, F.lit(part))) & (F.length(more) == part)
+        rows = rows.withColumn(name, F.col(name) + F.when(same, part).otherwise(0))
+    return rows
 
 
 def _once(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -121,48 +127,68 @@ def _once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.select(*[c for c in rows.columns if c != name], F.explode(F.array(value)).alias(name))
 
 
-def _words(text: str) -> Column:
-    return F.regexp_extract_all(text, F.lit(WORD), F.lit(0))
-
-
 def _document_key() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
 def _fingerprints(docs: DataFrame) -> DataFrame:
     """Selected lines: hash, place, and a byte for each word on either side, nearest first."""
-    words = F.transform(_words("text"), lambda word: F.hash(F.trim(word, F.lit(" \t\r\n\f\v"))))
     rows = docs.where("text <> ''").select(F.col("doc_id").cast("long").alias("doc_id"), _document_key().alias("key"), "text")
-    rows = _once(rows, "words", words).drop("text").where(F.size("words") >= LINE_WORDS)
-    lines = _over_spans(rows.withColumn("lines", F.col("words")), "lines", LINE_WORDS, F.xxhash64)
-    lines = _once(lines, "lines", F.slice("lines", F.lit(1), F.size("lines") - (LINE_WORDS - 1)))
-    ranked = F.transform("lines", lambda line, i: F.shiftleft(line, PLACE_BITS).bitwiseOR(i.cast("long")))
-    rows = _over_spans(_once(lines, "lowest", ranked), "lowest", WINDOW_LINES, F.least)
-    # A text with fewer lines than a window is one window.
-    windows = F.greatest(F.size("lowest") - (WINDOW_LINES - 1), F.lit(1))
-    lowest = F.array_distinct(F.slice("lowest", F.lit(1), windows))
-    places = F.transform(lowest, lambda rank: rank.bitwiseAND((1 << PLACE_BITS) - 1).cast("int"))
-    # With its first and last line, a copied text is found up to its ends, whatever passages it quotes.
-    places = F.array_distinct(F.concat(places, F.array(F.lit(0), F.size("lines") - 1)))
-    rows = _once(rows, "bytes", F.transform("words", lambda word: (word.bitwiseAND(255) - 128).cast("byte")))
-    chosen = rows.select("doc_id", "key", "lines", "bytes", F.explode(places).alias("word"))
-    reach = F.least("word", F.lit(WINDOW_LINES))
-    return chosen.select(
-        F.get("lines", F.col("word")).alias("mark"), "doc_id", "key", "word",
-        F.reverse(F.slice("bytes", F.col("word") - reach + 1, reach)).alias("before"),
-        F.slice("bytes", F.col("word") + LINE_WORDS + 1, F.lit(WINDOW_LINES)).alias("after"),
+    words = F.regexp_extract_all("text", F.lit(BARE_WORD), F.lit(0))
+    rows = _once(rows, "words", F.transform(words, lambda word: F.hash(word))).drop("text")
+    rows = rows.where(F.size("words") >= LINE_WORDS)
+    # Binaries are stored and compared much faster than arrays.
+    letters = F.array_join(F.transform("words", lambda word: F.char(word.bitwiseAND(255))), "")
+    rows = _once(rows, "letters", letters)
+    rows = _once(rows, "onward", F.encode("letters", "ISO-8859-1"))
+    rows = _once(rows, "back", F.encode(F.reverse("letters"), "ISO-8859-1")).drop("letters")
+    rows = _once(rows, "fours", F.transform("words", lambda word, i: _four(word, "words", i, 1)))
+    rows = rows.withColumn("size", F.size("words")).drop("words")
+
+    def ranked(four: Column, i: Column) -> Column:
+        return F.shiftleft(_four(four, "fours", i, 4), PLACE_BITS).bitwiseOR(i.cast("long"))
+
+    return _selected(_once(rows, "ranks", F.transform("fours", ranked))).select(
+        _four(F.get("fours", "word"), "fours", F.col("word"), 4).alias("mark"), "doc_id", "key", "word",
+        F.substring("back", F.col("size") - F.col("word") + 1, F.lit(WINDOW_LINES)).alias("before"),
+        F.substring("onward", F.col("word") + LINE_WORDS + 1, F.lit(WINDOW_LINES)).alias("after"),
     )
 
 
-def _over_spans(rows: DataFrame, name: str, width: int, combine: Callable[..., Column]) -> DataFrame:
-    """``rows`` with each element of an array combined with the ``width - 1`` behind it."""
-    span = 1
-    while span < width:
-        parts = min(4, width // span)
-        ahead = [span * part for part in range(1, parts)]
-        rows = _once(rows, name, F.transform(name, lambda x, i: combine(x, *[F.get(name, i + n) for n in ahead])))
-        span *= parts
-    return rows
+def _four(first: Column, name: str, i: Column, step: int) -> Column:
+    """Hash of element ``i`` of an array, which is ``first``, and three more, each ``step`` further on.
+
+    Of words this gives fours, and of fours the lines.
+    """
+    return F.xxhash64(first, *[F.get(name, i + step * n) for n in (1, 2, 3)])
+
+
+def _selected(rows: DataFrame) -> DataFrame:
+    """``rows`` once for each line selected by its rank, with its place in ``word``.
+
+    Windows move on line by line, and count if the window before had
+    another lowest line. They are rows here, not array elements, because Spark
+    compiles what it does with rows, but not functions that it calls for
+    each element.
+    """
+    final = F.col("size") - LINE_WORDS
+    # A text with fewer lines than a window is one window.
+    windows = F.sequence(F.least(final, F.lit(WINDOW_LINES - 1)), final)
+    # With its first and last line, a copied text is found up to its ends, whatever passages
+    # it quotes. These two are numbered downwards from -1, windows by their last line.
+    ends = F.array_distinct(F.array(F.lit(-1), -1 - final))
+    rows = rows.select("*", F.explode(F.concat(windows, ends)).alias("at"))
+    at = F.col("at")
+    start = F.greatest(at - (WINDOW_LINES - 1), F.lit(0))
+    changed = F.least(F.get("ranks", at - WINDOW_LINES), F.get("ranks", at))
+    # A look at a few of the lines that stay rules out most windows.
+    stay = [F.get("ranks", at - back) for back in (1, 8, 16, 24)]
+    stay.append(F.array_min(F.slice("ranks", start + 1, F.lit(WINDOW_LINES - 1))))
+    rows = rows.where((at < WINDOW_LINES) | reduce(and_, [changed < rank for rank in stay]))
+    window = F.slice("ranks", start + 1, F.least(final + 1, F.lit(WINDOW_LINES)))
+    lowest = F.array_min(window).bitwiseAND((1 << PLACE_BITS) - 1).cast("int")
+    rows = _once(rows, "word", F.when(at < 0, -1 - at).otherwise(lowest))
+    return rows.where((at < 0) | ((F.col("word") > 0) & (F.col("word") < final)))
 
 
 def _merged(spans: Column) -> Column:

@@ -154,6 +154,17 @@ def test_repeats_are_cut_in_scripts_without_blanks(spark):
     assert got == {0: others[0] + passage, 1: others[1] + others[2]}
 
 
+def test_words_around_fingerprints_are_compared_as_binaries(spark):
+    docs = table(spark, [" ".join(prose(9, 200))])
+    types = dict(line_dedup._fingerprints(docs).dtypes)
+    assert types["before"] == types["after"] == "binary"
+    full = bytes(range(200, 232))
+    pairs = [(full[:n] + b"x" * (32 - n), full[:m]) for n in (0, 1, 15, 16, 31, 32) for m in (0, 7, 31, 32)]
+    rows = spark.createDataFrame([(bytearray(a), bytearray(b)) for a, b in pairs], "one binary, other binary")
+    for row in line_dedup._with_shared(rows, "one", "other").collect():
+        assert row.shared_one == len(os.path.commonprefix([bytes(row.one), bytes(row.other)]))
+
+
 def test_encoder_matches_new_words_in_small_parts():
     with open(os.path.join(VOCABULARY, "piece_bpe_32k.model"), "rb") as file:
         encoder = pieces.Encoder(pieces.Pieces(file.read()))
